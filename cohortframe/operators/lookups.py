@@ -74,11 +74,13 @@ def decode_column(
     out_name: str | None = None,
     broadcast_limit: int = BROADCAST_LIMIT,
     match_as_text: bool = False,
+    only_when: Column | None = None,
 ) -> DataFrame:
     """Replace ``column`` by its decoded label, in place, under ``out_name`` (default: same).
 
     With ``match_as_text`` codes and keys are compared as text, for codes that arrive as text
-    (saved responses); otherwise they compare in their own types.
+    (saved responses); otherwise they compare in their own types. ``only_when`` limits
+    decoding to the rows where it holds; other rows keep their code as text.
     """
     if lookup.label not in lookup.table.columns:
         return df
@@ -87,7 +89,10 @@ def decode_column(
         pairs = pairs.select(F.col("_lk_key").cast("string").alias("_lk_key"), "_lk_label")
     pairs = bounded_broadcast(pairs.withColumn("_lk_hit", F.lit(True)), broadcast_limit)
     code = qcol(column)
-    joined = df.join(pairs, code.cast("string") == F.col("_lk_key") if match_as_text else code == F.col("_lk_key"), "left")
+    cond = code.cast("string") == F.col("_lk_key") if match_as_text else code == F.col("_lk_key")
+    if only_when is not None:
+        cond = cond & only_when
+    joined = df.join(pairs, cond, "left")
     decoded = F.when(F.col("_lk_hit"), F.col("_lk_label")).otherwise(code.cast("string"))
     name = out_name or column
     cols: list[Column] = []
