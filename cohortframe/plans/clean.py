@@ -20,8 +20,16 @@ from cohortframe.sources.tables import StudyTables
 
 
 def _keyed(df: DataFrame, id_col: str, date_col: str, id_range: tuple[int, int] | None) -> DataFrame:
-    df = df.withColumn("Participant_ID", parse_participant_id(id_col)).withColumn(
-        "Date", parse_date_text(date_col)
+    """Add typed ``Participant_ID`` and ``Date`` keys and keep rows where both parse.
+
+    Spark resolves names without regard to case, so the stored id text is first renamed to
+    ``_id_text``; adding ``Participant_ID`` would otherwise replace ``participant_id``.
+    """
+    df = df.withColumnRenamed(id_col, "_id_text")
+    df = df.select(
+        "*",
+        parse_participant_id("_id_text").alias("Participant_ID"),
+        parse_date_text(date_col).alias("Date"),
     )
     df = df.where(F.col("Participant_ID").isNotNull() & F.col("Date").isNotNull())
     if id_range is not None:
