@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortframe.functions.parse import epoch_seconds_ntz
 from cohortframe.operators.dedup import dedup_keep_last
 from cohortframe.operators.merge import MergeResult, merge_latest, read_stored, replace_partitions, table_exists
 from cohortframe.plans.clean import VARIANT_KEY, copy_number_long, receptor_long, variants_long
@@ -178,3 +179,18 @@ def refresh_summary(
 def read_summary(tables: StudyTables, summary_path: str) -> DataFrame:
     """The stored refreshed summary, in the patient summary's columns."""
     return read_stored(tables.spark, summary_path, PARTITION)
+
+
+def late_corrections(tables: StudyTables, min_days: float = 90.0) -> DataFrame:
+    """Receptor results changed by an entry made more than ``min_days`` after the visit.
+
+    row_ord, Participant_ID, Date, Marker, Status (the replaced status), kept_row_ord,
+    kept_status and lag_days (days from the visit date to the replacing entry).
+    """
+    modified = tables.receptor_results.select(F.col("row_ord").alias("m_row_ord"), F.col("modified").alias("kept_modified"))
+    replaced = superseded_results(tables).where(F.col("changed"))
+    with_entry = replaced.join(modified, F.col("kept_row_ord") == F.col("m_row_ord"), "inner")
+    lag = (F.unix_micros("kept_modified").cast("double") / 1e6 - epoch_seconds_ntz("Date")) / 86400.0
+    return with_entry.select(
+        "row_ord", "Participant_ID", "Date", "Marker", "Status", "kept_row_ord", "kept_status", lag.alias("lag_days")
+    ).where(F.col("lag_days") > F.lit(min_days))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortframe.functions.names import display_to_name, qcol
 from cohortframe.operators.filters import select_cohort, select_participant
 from cohortframe.plans import audits, export, linkage, sharing, summary, validation, variants, visits
-from cohortframe.plans.incremental import latest_receptor, superseded_results
+from cohortframe.plans.incremental import late_corrections, latest_receptor, superseded_results
 from cohortframe.plans.summary import COHORT, SummaryParams
 from cohortframe.session import new_run_folder
 from cohortframe.sources import responses
@@ -151,6 +151,16 @@ def superseded_receptor_results(spark: SparkSession, root: str) -> DataFrame:
     return superseded_results(_tables(spark, root))
 
 
+def late_receptor_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Results changed by an entry made more than 90 days after the visit."""
+    return late_corrections(_tables(spark, root))
+
+
+def copy_number_by_subtype(spark: SparkSession, root: str) -> DataFrame:
+    """Copy-number results per subtype over the summary of every participant."""
+    return visits.copy_number_by_subtype(visits.summary_for(_tables(spark, root)))
+
+
 # Variants -------------------------------------------------------------------------------------
 
 def pathogenic_variant_frequency(spark: SparkSession, root: str) -> DataFrame:

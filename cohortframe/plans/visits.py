@@ -165,3 +165,16 @@ def markers_for(tables: StudyTables) -> DataFrame:
 
 def summary_for(tables: StudyTables) -> DataFrame:
     return patient_summary(tables, ALL_PARTICIPANTS)
+
+
+def copy_number_by_subtype(summary: DataFrame, genes=("CCND1", "CDKN2A", "ERBB2")) -> DataFrame:
+    """Subtype, Gene, Result, visits, participants: copy-number results per breast-cancer subtype.
+
+    Over summary rows with a subtype, each non-null copy-number cell counts once.
+    """
+    cells = summary.where(F.col("Subtype").isNotNull()).unpivot(
+        ["Participant_ID", "Date", "Subtype"], list(genes), "Gene", "Result"
+    ).where(F.col("Result").isNotNull())
+    return cells.groupBy("Subtype", "Gene", "Result").agg(
+        F.count(F.lit(1)).alias("visits"), F.countDistinct("Participant_ID").alias("participants")
+    )
