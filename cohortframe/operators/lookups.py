@@ -15,7 +15,7 @@ instead of exhausting executor memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +41,29 @@ def key_column_name(key_column: str) -> str:
     return key_column.split("/")[1] if "/" in key_column else key_column
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Lookup:
-    """A lookup list: a DataFrame with a key column and a label column."""
+    """A lookup list: a DataFrame with a key column and a label column.
+
+    The deduplicated, size-checked join side is prepared once per Lookup and reused by every
+    decode through it.
+    """
 
     table: DataFrame
     key: str
     label: str = "display_name"
     order_by: str | None = None
+    _prepared: dict = field(default_factory=dict, repr=False)
+
+    def join_side(self, broadcast_limit: int = BROADCAST_LIMIT, as_text: bool = False) -> DataFrame:
+        """(``_lk_key``, ``_lk_label``, ``_lk_hit``) rows, broadcast when within the limit."""
+        slot = (broadcast_limit, as_text)
+        if slot not in self._prepared:
+            pairs = self.pairs()
+            if as_text:
+                pairs = pairs.select(F.col("_lk_key").cast("string").alias("_lk_key"), "_lk_label")
+            self._prepared[slot] = bounded_broadcast(pairs.withColumn("_lk_hit", F.lit(True)), broadcast_limit)
+        return self._prepared[slot]
 
     def pairs(self) -> DataFrame:
         """One (key, label) row per key; when a key repeats, its last row wins.
@@ -84,10 +99,7 @@ def decode_column(
     """
     if lookup.label not in lookup.table.columns:
         return df
-    pairs = lookup.pairs()
-    if match_as_text:
-        pairs = pairs.select(F.col("_lk_key").cast("string").alias("_lk_key"), "_lk_label")
-    pairs = bounded_broadcast(pairs.withColumn("_lk_hit", F.lit(True)), broadcast_limit)
+    pairs = lookup.join_side(broadcast_limit, match_as_text)
     code = qcol(column)
     cond = code.cast("string") == F.col("_lk_key") if match_as_text else code == F.col("_lk_key")
     if only_when is not None:

@@ -45,6 +45,7 @@ class StudyTables:
         self.fmt = fmt
         self.namespace = namespace
         self.suffix = suffix if suffix is not None else (f".{fmt}" if fmt == "parquet" else "")
+        self._lookups: dict[tuple[str, str, str], Lookup] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -64,7 +65,11 @@ class StudyTables:
         raise AttributeError(name)
 
     def lookup(self, list_name: str, key: str, label: str = "display_name") -> Lookup:
-        return Lookup(self.read(list_name), key, label)
+        """The lookup list ``list_name`` keyed by ``key``; one shared object per list and key."""
+        slot = (list_name, key, label)
+        if slot not in self._lookups:
+            self._lookups[slot] = Lookup(self.read(list_name), key, label)
+        return self._lookups[slot]
 
 
 def scan_table(
