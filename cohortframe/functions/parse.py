@@ -22,25 +22,35 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_participant_id(c: Column | str) -> Column:
+def _strict(text: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, failing the job when a non-null ``text`` does not parse."""
+    bad = text.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), text))).otherwise(parsed)
+
+
+def parse_participant_id(c: Column | str, strict: bool = False) -> Column:
     """Integer id held by a participant id text, or NULL when it holds none.
 
     White space at either end is ignored and leading zeros are allowed ('0123' -> 123); the
-    rest must be ASCII digits fitting in a bigint.
+    rest must be ASCII digits fitting in a bigint. With ``strict`` a non-null text that holds
+    no id fails the job instead.
     """
-    trimmed = F.regexp_replace(_as_column(c), _EDGE_SPACE, "")
-    return F.when(trimmed.rlike(_DIGITS), trimmed.try_cast("bigint"))
+    text = _as_column(c)
+    trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
+    parsed = F.when(trimmed.rlike(_DIGITS), trimmed.try_cast("bigint"))
+    return _strict(text, parsed, "participant id") if strict else parsed
 
 
-def parse_date_text(c: Column | str) -> Column:
+def parse_date_text(c: Column | str, strict: bool = False) -> Column:
     """``timestamp_ntz`` held by a stored date text, or NULL when unparseable.
 
     Accepts ``YYYY/MM/DD`` or ``YYYY-MM-DD`` with an optional `` HH:MM:SS`` (24-hour clock);
     the time of day is kept, midnight when absent. Impossible dates such as 2019/02/30 and
-    out-of-range fields give NULL.
+    out-of-range fields give NULL, or fail the job with ``strict``.
     """
     c = _as_column(c)
-    return F.when(c.rlike(_DATE_FORM), F.translate(c, "/", "-").try_cast("timestamp_ntz"))
+    parsed = F.when(c.rlike(_DATE_FORM), F.translate(c, "/", "-").try_cast("timestamp_ntz"))
+    return _strict(c, parsed, "date") if strict else parsed
 
 
 def epoch_seconds_ntz(c: Column | str) -> Column:

@@ -139,3 +139,15 @@ def test_display_names():
     assert display_to_name("Protocol[Library_Type]") == "Protocol_Library_Type"
     assert display_to_name("BRCA1 Protein Variant Type") == "BRCA1_Protein_Variant_Type"
     assert display_to_name("Sample[BEMS_ID]") == "Sample_BEMS_ID"
+
+
+def test_strict_parsing_fails_on_malformed_text(spark):
+    bad_id = spark.createDataFrame([("TBD",)], "t string")
+    with pytest.raises(Exception):
+        bad_id.select(parse_participant_id("t", strict=True)).collect()
+    bad_date = spark.createDataFrame([("2019/02/30 00:00:00",)], "t string")
+    with pytest.raises(Exception):
+        bad_date.select(parse_date_text("t", strict=True)).collect()
+    fine = spark.createDataFrame([(" 0123", "2019-01-10"), (None, None)], "i string, d string")
+    got = fine.select(parse_participant_id("i", strict=True), parse_date_text("d", strict=True)).collect()
+    assert got[0][0] == 123 and got[1][0] is None and got[1][1] is None

@@ -1,5 +1,8 @@
 """Physical plans: no Python UDFs or cartesian products, filters pushed to the scan."""
 
+import contextlib
+import io
+
 import pytest
 
 from cohortframe.plans import study_jobs, summary, variants
@@ -7,7 +10,10 @@ from cohortframe.sources.tables import StudyTables, scan_table
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +35,7 @@ def test_comutation_plan_has_no_pair_join(tables):
 
 def test_scan_filters_are_pushed(tables):
     df = scan_table(tables, "copy_number_calls", study_jobs.SCAN_TABLE_FILTERS)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(df)
     assert "PushedFilters: [IsNotNull(reported), EqualTo(reported,true), In(gene_id" in text or (
         "EqualTo(reported,true)" in text and "In(gene_id" in text
     )
