@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortframe.llm.chat import expand_replies, read_conversations
+from cohortframe.llm.exact import group_copies
+from cohortframe.llm.mixing import mix_sources
 from cohortframe.llm.rules import apply_quality_rules
 from cohortframe.llm.tables import read_table
 
@@ -16,3 +19,25 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("doc_id", *[q[c].alias(c) for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")])
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy that stays in its place."""
+    return group_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document."""
+    mix = mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def conversation_digest(conversations: DataFrame) -> DataFrame:
+    """A digest of what the formatted examples say about each conversation."""
+    read = read_conversations(expand_replies(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join("replies", "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long").alias("formatted_chars"))
