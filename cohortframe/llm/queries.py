@@ -9,6 +9,7 @@ from cohortframe.llm.chat import expand_replies, read_conversations
 from cohortframe.llm.exact import group_copies
 from cohortframe.llm.mixing import mix_sources
 from cohortframe.llm.packing import pack_documents
+from cohortframe.llm.passages import find_repeated_passages
 from cohortframe.llm.quality import score_quality
 from cohortframe.llm.rules import apply_quality_rules
 from cohortframe.llm.secrets import find_secrets
@@ -89,3 +90,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
     scored = score_toxicity(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of 50 words or more that documents share."""
+    return find_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
