@@ -144,3 +144,11 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
         failed.alias("base_failed"),
         (~failed & ~unlike).alias("kept"),
     ).alias("quality"))
+
+
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that pass the rules."""
+    # The optimizer moves a plain filter below the steps that compute the verdict and repeats them
+    # there. A filter that also needs a running number stays above them.
+    checked = apply_quality_rules(docs, rules).withColumn("_row", F.monotonically_increasing_id())
+    return checked.where("quality.kept AND _row >= 0").select(*docs.columns)

@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from cohortframe.llm.tables import stored
 TERM = re.compile(r"[^\W\d_]+")
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
+LEAST_SETTINGS = 6
 
 
 class BlockMaxIndex:
@@ -74,27 +76,36 @@ def unit_vector(terms: list[int], counts: list[int], idf: np.ndarray) -> dict[in
 
 
 def telling_terms(examples: DataFrame, most: int, least_association: float) -> list[str]:
-    """Terms whose presence depends on the label, by the log-likelihood ratio, strongest first."""
+    """Terms whose presence depends on the label, by the log-likelihood ratio, strongest first.
+
+    A term must follow several different words. Copies of one labelled document would otherwise
+    make every rare word in it look telling.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+            settings: Counter = Counter()
             for value, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen[label].update({*TERM.findall(value.as_py().lower())})
+                terms = TERM.findall(value.as_py().lower())
+                seen[label].update({*terms})
+                for before, term in zip(["", *terms], terms):
+                    settings[term] |= 1 << crc32(before.encode()) % 63
             for label, terms in seen.items():
                 yield pa.record_batch({"term": pa.array(list(terms), pa.string()), "label": pa.array([label] * len(terms), pa.int32()),
-                                       "n": pa.array(list(terms.values()), pa.int64())})
+                                       "n": pa.array(list(terms.values()), pa.int64()), "settings": pa.array([settings[t] for t in terms], pa.int64())})
 
     total = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
     if len(total) < 2:
         return []
-    by_term = examples.select("text", "label").mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
-        *[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)])
+    by_term = examples.select("text", "label").mapInArrow(count, "term string, label int, n long, settings long").groupBy("term").agg(
+        *[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)],
+        F.bit_count(F.bit_or("settings")).alias("settings"))
     seen, share = F.col("n0") + F.col("n1"), total[1] / (total[0] + total[1])
     part = lambda n, expected: F.when(n > 0, n * F.ln(n / expected)).otherwise(0.0)
     absent = [F.lit(total[y]) - F.col(f"n{y}") for y in (0, 1)]
     ratio = 2 * (part(F.col("n1"), seen * share) + part(F.col("n0"), seen * (1 - share))
                  + part(absent[1], (absent[0] + absent[1]) * share) + part(absent[0], (absent[0] + absent[1]) * (1 - share)))
-    strong = by_term.withColumn("ratio", ratio).where(F.col("ratio") >= least_association)
+    strong = by_term.withColumn("ratio", ratio).where((F.col("ratio") >= least_association) & (F.col("settings") >= LEAST_SETTINGS))
     return [r.term for r in strong.orderBy(F.desc("ratio"), "term").limit(most).collect()]
 
 
