@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from cohortframe.llm.exact import group_copies
 from cohortframe.llm.mixing import write_mix
 from cohortframe.llm.packing import pack_documents
-from cohortframe.llm.rules import apply_quality_rules
+from cohortframe.llm.rules import keep_good
 from cohortframe.llm.simhash import group_near_copies
 from cohortframe.llm.tables import lower_ascii, read_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("quality.kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
