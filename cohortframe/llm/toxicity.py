@@ -16,7 +16,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +26,17 @@ from cohortframe.llm.labels import sample_labelled
 from cohortframe.llm.tables import stored
 
 TERM = re.compile(r"[^\W\d_]+")
+STEM = 4
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
-LEAST_SETTINGS = 6
+LEAST_SHARE_OF_STRONGEST = 0.1
+
+
+def terms_of(text: str) -> list[str]:
+    """The words of a text in lower case, and the stems of longer ones: their first letters and a
+    hyphen. Stems catch languages that build many words from one insult."""
+    words = TERM.findall(text.lower())
+    return words + [w[:STEM] + "-" for w in words if len(w) > STEM]
 
 
 class BlockMaxIndex:
@@ -78,35 +85,36 @@ def unit_vector(terms: list[int], counts: list[int], idf: np.ndarray) -> dict[in
 def telling_terms(examples: DataFrame, most: int, least_association: float) -> list[str]:
     """Terms whose presence depends on the label, by the log-likelihood ratio, strongest first.
 
-    A term must follow several different words. Copies of one labelled document would otherwise
-    make every rare word in it look telling.
+    Terms far weaker than the strongest one are left out: most of them are rare words of a labelled
+    document that has copies. A stem counts only when no single word explains its strength.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            settings: Counter = Counter()
             for value, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                terms = TERM.findall(value.as_py().lower())
-                seen[label].update({*terms})
-                for before, term in zip(["", *terms], terms):
-                    settings[term] |= 1 << crc32(before.encode()) % 63
+                seen[label].update({*terms_of(value.as_py())})
             for label, terms in seen.items():
                 yield pa.record_batch({"term": pa.array(list(terms), pa.string()), "label": pa.array([label] * len(terms), pa.int32()),
-                                       "n": pa.array(list(terms.values()), pa.int64()), "settings": pa.array([settings[t] for t in terms], pa.int64())})
+                                       "n": pa.array(list(terms.values()), pa.int64())})
 
     total = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
     if len(total) < 2:
         return []
-    by_term = examples.select("text", "label").mapInArrow(count, "term string, label int, n long, settings long").groupBy("term").agg(
-        *[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)],
-        F.bit_count(F.bit_or("settings")).alias("settings"))
+    by_term = examples.select("text", "label").mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
+        *[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)])
     seen, share = F.col("n0") + F.col("n1"), total[1] / (total[0] + total[1])
     part = lambda n, expected: F.when(n > 0, n * F.ln(n / expected)).otherwise(0.0)
     absent = [F.lit(total[y]) - F.col(f"n{y}") for y in (0, 1)]
     ratio = 2 * (part(F.col("n1"), seen * share) + part(F.col("n0"), seen * (1 - share))
                  + part(absent[1], (absent[0] + absent[1]) * share) + part(absent[0], (absent[0] + absent[1]) * (1 - share)))
-    strong = by_term.withColumn("ratio", ratio).where((F.col("ratio") >= least_association) & (F.col("settings") >= LEAST_SETTINGS))
-    return [r.term for r in strong.orderBy(F.desc("ratio"), "term").limit(most).collect()]
+    strong = by_term.withColumn("ratio", ratio).where(F.col("ratio") >= least_association)
+    found = strong.orderBy(F.desc("ratio"), "term").limit(most).collect()
+    found = [r for r in found if r.ratio >= LEAST_SHARE_OF_STRONGEST * found[0].ratio]
+    word = {}
+    for r in found:
+        if not r.term.endswith("-"):
+            word.setdefault(r.term[:STEM] + "-", r.ratio)
+    return [r.term for r in found if r.ratio > 1.5 * word.get(r.term, 0)]
 
 
 def score_toxicity(
@@ -124,7 +132,7 @@ def score_toxicity(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(filter(number.__contains__, TERM.findall(t.as_py().lower()))) for t in batch.column(1)]
+            found = [Counter(filter(number.__contains__, terms_of(t.as_py()))) for t in batch.column(1)]
             found = [sorted((number[t], n) for t, n in c.items()) for c in found]
             yield pa.record_batch({"doc_id": batch.column(0), "terms": pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int32())),
                                    "counts": pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))})
