@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # Leading and trailing white space, removed before reading an id.
 _EDGE_SPACE = r"^\s+|\s+$"
 # One or more ASCII digits; signs, inner spaces and letters are rejected.
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 # YYYY/MM/DD or YYYY-MM-DD (one separator throughout), optionally one space and HH:MM:SS.
-_DATE_FORM = r"^[0-9]{4}([/-])[0-9]{2}\1[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DATE_FORM = r"^[0-9]{4}([/-])[0-9]{2}\1[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _as_column(c: Column | str) -> Column:

@@ -125,7 +125,7 @@ def ordered_marker_columns(spark: SparkSession, root: str) -> DataFrame:
 def cast_receptor_ids(spark: SparkSession, root: str) -> DataFrame:
     """row_ord, stored participant id text and the integer id it stands for."""
     rr = _tables(spark, root).receptor_results
-    return rr.select("row_ord", "participant_id", parse_participant_id("participant_id").alias("Participant_ID"))
+    return rr.select("row_ord", "participant_id", parse_participant_id("participant_id").alias("parsed_id"))
 
 
 def parse_receptor_dates(spark: SparkSession, root: str) -> DataFrame:

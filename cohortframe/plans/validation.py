@@ -69,11 +69,12 @@ def validate_libraries(tables: StudyTables) -> DataFrame:
         F.max(parse_participant_id("participant_id").isNull()).alias("bad_id"),
     )
     linked = (
-        lib.select("library_id", "bems_id").distinct()
+        lib.where(F.col("bems_id").isNotNull()).select("library_id", "bems_id").distinct()
         .join(known, F.col("bems_id") == F.col("_known"), "left")
         .groupBy("library_id").agg(F.max(F.col("_known").isNotNull()).alias("has_specimen"))
     )
-    flags = per_library.join(linked, "library_id")
+    # Libraries without a specimen id never enter the join, where they would meet in one task.
+    flags = per_library.join(linked, "library_id", "left").fillna(False, ["has_specimen"])
     checks = [
         ("no_specimen", ~F.col("has_specimen")),
         ("bad_id", F.col("bad_id")),

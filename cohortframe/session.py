@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables, reports or streaming progress put them under the folder
 the cluster names in ``spark.checkpoint.dir``: it is shared by all executors and survives the
-loss of any one of them. A folder is only created when the session names none (local runs and
-tests), never in place of a configured one.
+loss of any one of them. A folder is only created when the session names none and runs on one machine,
+never in place of a configured one.
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir")
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortframe-checkpoints-"))
     return sc.getCheckpointDir()

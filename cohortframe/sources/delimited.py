@@ -48,7 +48,7 @@ READ_OPTIONS = {
 
 def separator(fmt: str) -> str:
     """',' for 'csv' and tab for 'tsv', in any letter case; anything else is rejected."""
-    key = (fmt or "").strip().lower()
+    key = (fmt or "").lower()
     if key not in SEPARATORS:
         raise ValueError(f"unsupported output format {fmt!r}; use 'csv' or 'tsv'")
     return SEPARATORS[key]

@@ -52,7 +52,7 @@ def envelope_rows(envelopes: DataFrame) -> DataFrame:
 def _visible_index(header: str) -> Column:
     """Per response: the field name of the visible column with this header (NULL if none)."""
     matches = F.filter(F.col("cm"), lambda c: (c["header"] == F.lit(header)) & ~F.coalesce(c["hidden"], F.lit(False)))
-    return F.element_at(matches, 1)["dataIndex"]
+    return F.try_element_at(matches, F.lit(1))["dataIndex"]
 
 
 def column_models(envelopes: DataFrame) -> list[list]:
@@ -145,8 +145,11 @@ def validate_responses(responses: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.first("body").alias("body")
     )
     env = F.from_json("body", ENVELOPE_SCHEMA)
+    # As the only element of an array, a body with anything after its object does not parse.
+    objects = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    readable = F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
     tagged = per_id.select(
-        "response_id", "n", F.json_object_keys("body").isNull().alias("bad_json"), env.alias("env")
+        "response_id", "n", (~readable).alias("bad_json"), env.alias("env")
     )
     checks = [
         ("bad_json", F.col("bad_json")),

@@ -151,3 +151,8 @@ def test_strict_parsing_fails_on_malformed_text(spark):
     fine = spark.createDataFrame([(" 0123", "2019-01-10"), (None, None)], "i string, d string")
     got = fine.select(parse_participant_id("i", strict=True), parse_date_text("d", strict=True)).collect()
     assert got[0][0] == 123 and got[1][0] is None and got[1][1] is None
+
+
+def test_a_line_break_at_the_end_is_not_part_of_a_date(spark):
+    df = spark.createDataFrame([("2019-01-10\n",), ("2019-01-10",)], "t string")
+    assert [r.d is None for r in df.select(parse_date_text("t").alias("d")).collect()] == [True, False]

@@ -95,3 +95,14 @@ def test_validate_responses(spark):
                                "response_id bigint, schema_name string, query_name string, fetched_at timestamp, body string")
     got = sorted(map(tuple, validate_responses(df).collect()))
     assert got == [(2, "bad_json"), (3, "bad_json"), (4, "row_count"), (5, "no_columns"), (6, "repeated")]
+
+
+def test_bodies_that_are_not_one_json_object(spark):
+    good = '{"rowCount": 0, "columnModel": [{"dataIndex": "a", "header": "A"}], "rows": []}'
+    # Made-up damage: text after the object, single quotes, two objects, no object.
+    bodies = [good, good + " tail", "{'rowCount': 0}", good + "," + good, "[1]", "5", ""]
+    df = spark.createDataFrame([(i, "s", "q", None, b) for i, b in enumerate(bodies)],
+                               "response_id long, schema_name string, query_name string, fetched_at timestamp, body string")
+    from cohortframe.sources.responses import validate_responses
+    got = sorted((r.response_id, r.reason) for r in validate_responses(df).collect())
+    assert got == [(i, "bad_json") for i in range(1, 7)]
