@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.parse import epoch_seconds_ntz
 from cohortframe.operators.dedup import dedup_keep_last
-from cohortframe.operators.merge import MergeResult, merge_latest, read_stored, replace_partitions, table_exists
+from cohortframe.operators.merge import (
+    MergeResult,
+    merge_latest,
+    merge_staged,
+    read_stored,
+    replace_partitions,
+    staged_batch,
+    table_exists,
+)
 from cohortframe.plans.clean import VARIANT_KEY, copy_number_long, receptor_long, variants_long
 from cohortframe.plans.summary import (
     INDEX,
@@ -135,7 +143,8 @@ def refresh_summary(
     """Apply one batch of new stored rows to the stored summary at ``summary_path``.
 
     ``state_path`` holds the latest entry per summary cell source (all three tables in the
-    summary's common long layout). Only visits present in the batch are recomputed.
+    summary's common long layout). Only visits present in the batch are recomputed. A run that
+    stopped at any point is completed by applying the same batch again.
     ``blocks`` selects the summary's column blocks (markers only for a subtype table). With
     ``changes_path`` the recomputed visits (new values, or ``deleted`` true) are written there.
     """
@@ -153,26 +162,24 @@ def refresh_summary(
     for p in parts[1:]:
         long = long.unionByName(p)
     long = long.withColumn(PARTITION, visit_month())
-    result = merge_latest(long, state_path, _LONG_KEY, "row_ord", PARTITION)
-    if not result.changed or not result.partitions:
-        return result
-    touched = long.select(*INDEX, PARTITION).distinct()
-    state = spark.read.parquet(state_path).where(F.col(PARTITION).isin(result.partitions)).drop(PARTITION)
-    affected = state.join(touched.drop(PARTITION), list(INDEX), "left_semi")
-    fresh = wide_visits(affected, params, blocks).withColumn(PARTITION, visit_month())
-    if changes_path:
-        gone = touched.join(fresh.select(*INDEX), list(INDEX), "left_anti").select(*INDEX)
-        changes = fresh.drop(PARTITION).withColumn("deleted", F.lit(False)).unionByName(
-            gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True
-        )
-        changes.write.mode("overwrite").parquet(changes_path)
-    if table_exists(spark, summary_path):
-        current = read_stored(spark, summary_path, None).where(F.col(PARTITION).isin(result.partitions))
-        kept = current.join(touched, list(INDEX) + [PARTITION], "left_anti")
-        rows = kept.unionByName(fresh)
-    else:
+    with staged_batch(long, state_path, _LONG_KEY, "row_ord", PARTITION) as staged:
+        result = merge_staged(staged, state_path, _LONG_KEY, "row_ord", PARTITION)
+        # Also when the state was current already: an earlier run may have stopped before the summary.
+        touched = staged.rows.select(*INDEX, PARTITION).distinct()
+        state = read_stored(spark, state_path, PARTITION, staged.partitions)
+        affected = state.join(touched.drop(PARTITION), list(INDEX), "left_semi")
+        fresh = wide_visits(affected, params, blocks).withColumn(PARTITION, visit_month())
+        if changes_path:
+            gone = touched.join(fresh.select(*INDEX), list(INDEX), "left_anti").select(*INDEX)
+            changes = fresh.drop(PARTITION).withColumn("deleted", F.lit(False)).unionByName(
+                gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True
+            )
+            changes.write.mode("overwrite").parquet(changes_path)
         rows = fresh
-    replace_partitions(rows, summary_path, PARTITION, result.partitions)
+        if table_exists(spark, summary_path):
+            current = read_stored(spark, summary_path, None, staged.partitions)
+            rows = current.join(touched.drop(PARTITION), list(INDEX), "left_anti").unionByName(fresh)
+        replace_partitions(rows, summary_path, PARTITION, staged.partitions)
     return result
 
 

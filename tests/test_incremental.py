@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortframe.operators import merge
 from cohortframe.operators.dedup import dedup_keep_last
-from cohortframe.operators.merge import merge_latest, read_stored
+from cohortframe.operators.merge import merge_latest, read_stored, unused_folders
 from cohortframe.plans import incremental, summary
 from cohortframe.sources.tables import StudyTables
 from cohortframe.streaming.latest import start_receptor_latest_stream, start_subtype_stream
@@ -70,6 +72,47 @@ def test_refresh_deletes_visits_that_become_empty(spark, workdir):
     assert incremental.read_summary(tables, f"{workdir}/summary").count() == 0
 
 
+def _stop(*_args, **_kwargs):
+    raise RuntimeError("stopped")
+
+
+def test_merge_stopped_before_publishing_keeps_the_table(spark, workdir, monkeypatch):
+    first = spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], "k string, part int, row_ord int")
+    second = spark.createDataFrame([("b", 1, 3)], first.schema)
+    path = f"{workdir}/latest"
+    merge_latest(first, path, ["k"])
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_publish", _stop)
+        with pytest.raises(RuntimeError):
+            merge_latest(second, path, ["k"])
+    assert sorted(map(tuple, read_stored(spark, path).collect())) == [("a", 1), ("b", 2)]
+    assert len(unused_folders(spark, path)) == 1
+    merge_latest(second, path, ["k"])
+    assert sorted(map(tuple, read_stored(spark, path).collect())) == [("a", 1), ("b", 3)]
+
+
+def test_refresh_stopped_before_the_summary_is_completed_by_a_replay(spark, workdir, monkeypatch):
+    from cohortframe.sources.schemas import SCHEMAS
+    from tests.helpers import GENE_CODES, MARKER_CODES, stored, ts
+
+    stored(spark, workdir, "marker_codes", MARKER_CODES)
+    stored(spark, workdir, "gene_codes", GENE_CODES)
+    tables = StudyTables(spark, workdir)
+    batches = [
+        spark.createDataFrame([(i, "101", "2020/01/01", 1, status, None, ts("2020-01-02T00:00:00"))], SCHEMAS["receptor_results"])
+        for i, status in enumerate(["Positive", "Negative"])
+    ]
+    paths = f"{workdir}/state", f"{workdir}/summary"
+    incremental.refresh_summary(tables, *paths, receptor_batch=batches[0])
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "replace_partitions", _stop)
+        with pytest.raises(RuntimeError):
+            incremental.refresh_summary(tables, *paths, receptor_batch=batches[1])
+    assert incremental.read_summary(tables, paths[1]).first()["ER"] == "Positive"
+    incremental.refresh_summary(tables, *paths, receptor_batch=batches[1])
+    assert incremental.read_summary(tables, paths[1]).first()["ER"] == "Negative"
+
+
 def test_streams_resume_and_match_batch(spark, data_root, workdir):
     tables = StudyTables(spark, f"{data_root}/sf0.001")
     src, ckpt = f"{workdir}/source", f"{workdir}/ckpt"
