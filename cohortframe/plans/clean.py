@@ -59,14 +59,15 @@ def receptor_long(
     negative: Sequence[str] = NEGATIVE_VALUES,
     missing_tokens: Sequence[str] | None = None,
     source: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Participant_ID, Date, Marker, Status, row_ord of parseable receptor results.
+    """Participant_ID, Date, Marker, Status, row_ord and ``keep`` of parseable receptor results.
 
     ``markers`` keeps only those decoded labels; ``recode`` maps statuses to
     Positive/Negative; ``missing_tokens`` (opt-in) turns those statuses into NULL.
     """
     df = (source if source is not None else tables.receptor_results).select(
-        "row_ord", "participant_id", "visit_date", "marker_id", "status"
+        "row_ord", "participant_id", "visit_date", "marker_id", "status", *keep
     )
     df = decoded_markers(tables, df)
     df = _keyed(df, "participant_id", "visit_date", id_range)
@@ -77,7 +78,7 @@ def receptor_long(
         status = recode_status(status, positive, negative)
     if missing_tokens:
         status = nullify_tokens(status, missing_tokens)
-    return df.select("Participant_ID", "Date", "Marker", status.alias("Status"), "row_ord")
+    return df.select("Participant_ID", "Date", "Marker", status.alias("Status"), "row_ord", *keep)
 
 
 def copy_number_long(

@@ -8,24 +8,28 @@ checkpoint folder, and returns the job's result as a DataFrame with plain column
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.functions.names import display_to_name, qcol
 from cohortframe.operators.filters import select_cohort, select_participant
-from cohortframe.plans import audits, export, linkage, sharing, summary, validation, variants, visits
+from cohortframe.functions.parse import parse_participant_id
+from cohortframe.plans import audits, export, genomics, laboratory, linkage, release, sharing, summary, validation, variants, visits
 from cohortframe.plans.incremental import late_corrections, latest_receptor, superseded_results
 from cohortframe.plans.summary import COHORT, SummaryParams
 from cohortframe.session import new_run_folder
 from cohortframe.sources import responses
 from cohortframe.sources.delimited import read_delimited, write_delimited
-from cohortframe.sources.tables import StudyTables, scan_decoded, scan_documents, scan_lookup, scan_table
+from cohortframe.sources.tables import StudyTables, scan_decoded, scan_documents, scan_lookup, scan_table, show_decoded
 from cohortframe.streaming.ingest import QUERY_HEADERS
 
 ALL = SummaryParams(id_range=None)
 
 # Default filters of the stored-table scan and of the document scan.
 SCAN_TABLE_FILTERS = [("reported", "eq", True), ("gene_id", "in", [1, 2, 3])]
+SCAN_LABEL_FILTERS = [("reported", "eq", True), ("gene_id/display_name", "in", ["ERBB2", "CCND1", "CDKN2A"])]
 SCAN_DOCUMENT_FILTERS = [("doc_type", "eq", "Pathology Report")]
 
 
@@ -125,6 +129,34 @@ def participant_summary_report(spark: SparkSession, root: str, participant: int
     return select_participant(run.summary, "Participant_ID", participant)
 
 
+def configured_patient_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every participant, with copy numbers and protein changes beside the usual values."""
+    params = SummaryParams(
+        id_range=None,
+        cnv_values=(*summary.CNV_VALUES, "Copy Number"),
+        mutation_values=(*summary.MUTATION_VALUES, "Protein Change"),
+    )
+    return _summary_run(spark, root, params, "configured_patient_summary").summary
+
+
+def data_cut_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Summary values that changed between the cuts of 2024 and 2025."""
+    cuts = [datetime.datetime(year, 1, 1, tzinfo=datetime.timezone.utc) for year in (2024, 2025)]
+    return release.data_cut_changes(_tables(spark, root), *cuts)
+
+
+def deidentified_summary(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """The summary of every participant for sharing; writes it and, apart from it, the codes."""
+    folder = new_run_folder(spark, "deidentified_summary")
+    rows = _store(summary.patient_summary(_tables(spark, root), ALL), f"{folder}/private", "summary")
+    return release.share_summary(rows, folder, secret)
+
+
+def study_release(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the release tables, their quarantines and a manifest."""
+    return release.release_tables(_tables(spark, root), new_run_folder(spark, "study_release"))
+
+
 def her2_erbb2_concordance(spark: SparkSession, root: str) -> DataFrame:
     return visits.her2_erbb2_concordance(visits.summary_for(_tables(spark, root)))
 
@@ -161,6 +193,22 @@ def copy_number_by_subtype(spark: SparkSession, root: str) -> DataFrame:
     return visits.copy_number_by_subtype(visits.summary_for(_tables(spark, root)))
 
 
+def document_participant_index(spark: SparkSession, root: str) -> DataFrame:
+    return laboratory.document_index(_tables(spark, root))
+
+
+def library_read_depth_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return laboratory.library_read_depth(_tables(spark, root))
+
+
+def receptor_turnaround_by_site(spark: SparkSession, root: str) -> DataFrame:
+    return laboratory.receptor_turnaround(_tables(spark, root))
+
+
+def sample_subtypes(spark: SparkSession, root: str) -> DataFrame:
+    return laboratory.sample_subtypes(_tables(spark, root))
+
+
 # Variants -------------------------------------------------------------------------------------
 
 def pathogenic_variant_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -175,6 +223,14 @@ def hotspot_positions(spark: SparkSession, root: str) -> DataFrame:
     return variants.hotspot_positions(variants.latest_variants(_tables(spark, root)))
 
 
+def allele_fraction_trend(spark: SparkSession, root: str) -> DataFrame:
+    return genomics.allele_fraction_trend(_tables(spark, root))
+
+
+def gene_alterations(spark: SparkSession, root: str) -> DataFrame:
+    return genomics.gene_alterations(_tables(spark, root))
+
+
 def approx_participants_per_gene(spark: SparkSession, root: str) -> DataFrame:
     return variants.approx_participants_per_gene(_tables(spark, root))
 
@@ -197,6 +253,15 @@ def scan_decoded_variants(spark: SparkSession, root: str) -> DataFrame:
     return plain_names(scan_decoded(_tables(spark, root), "sequence_variants"))
 
 
+def scan_genes_by_label(spark: SparkSession, root: str, id_range: tuple[int, int] = (100, 200)) -> DataFrame:
+    """Released copy-number calls of the summary's genes for a range of participants."""
+    tables = _tables(spark, root)
+    rows = scan_table(tables, "copy_number_calls", SCAN_LABEL_FILTERS)
+    participant = parse_participant_id("participant_id")
+    rows = rows.where((participant >= id_range[0]) & (participant < id_range[1]))
+    return plain_names(show_decoded(tables, "copy_number_calls", rows))
+
+
 def scan_lookup_lists(spark: SparkSession, root: str) -> DataFrame:
     return scan_lookup(_tables(spark, root))
 
@@ -312,6 +377,11 @@ def ingest_specimen_responses(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "library_specimens")
 
 
+def reconcile_receptor_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Returned receptor results that the stored table lacks or contradicts."""
+    return release.reconcile_receptor(_tables(spark, root), ingest_receptor_responses(spark, root))
+
+
 # Validation -----------------------------------------------------------------------------------
 
 def _quarantine(spark: SparkSession, tagged: DataFrame, name: str) -> DataFrame:

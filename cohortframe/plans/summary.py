@@ -14,8 +14,9 @@ one of them simply has NULL cells elsewhere, as a full outer alignment would giv
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +37,10 @@ INDEX = ("Participant_ID", "Date")
 MARKERS = ("ER", "PR", "HER2", "Ki-67", "PD-L1", "AR")
 CNV_GENES = ("ERBB2", "CCND1", "CDKN2A")
 MUTATION_GENES = ("BRCA1", "BRCA2", "PIK3CA", "TP53")
-MUTATION_ATTRIBUTES = (
-    ("v1", "Variant Type"),
-    ("v2", "Protein Variant Type"),
-    ("v3", "Result Type"),
-)
+CNV_VALUES = ("Copy Number Result",)
+MUTATION_VALUES = ("Variant Type", "Protein Variant Type", "Result Type")
+# Types of the value columns that are not text.
+VALUE_TYPES = {"Copy Number": "double", "Allele Fraction": "double"}
 COHORT = (132, 133, 135, 136, 137, 147)
 
 
@@ -54,6 +54,7 @@ class SummaryParams:
     ``missing_tokens`` (None: off) turns those statuses into NULL before keep-last.
     ``drop_empty_columns`` drops marker, gene and attribute columns that are NULL in every
     row, at the cost of one extra job; by default the schema is fixed by the key lists.
+    ``cnv_values`` and ``mutation_values`` name the value columns shown per gene, by header.
     """
 
     id_range: tuple[int, int] | None = (100, 200)
@@ -70,10 +71,14 @@ class SummaryParams:
     cohort_name: str = "Cohort"
     participant: int = 0
     drop_empty_columns: bool = False
-    extra: dict = field(default_factory=dict)
+    cnv_values: Sequence[str] = CNV_VALUES
+    mutation_values: Sequence[str] = MUTATION_VALUES
+
+    def value_headers(self) -> dict[str, tuple[str, ...]]:
+        """The display headers of each block's value columns."""
+        return {"ihc": ("Status",), "cnv": tuple(self.cnv_values), "mut": tuple(self.mutation_values)}
 
 
-_LONG_COLS = ("kind", "Participant_ID", "Date", "item", "k_start", "k_end", "k_ref", "k_alt", "row_ord", "v1", "v2", "v3")
 _LONG_KEY = ("kind", "Participant_ID", "Date", "item", "k_start", "k_end", "k_ref", "k_alt")
 
 
@@ -81,40 +86,42 @@ def _null(dtype: str):
     return F.lit(None).cast(dtype)
 
 
+def _long_rows(df: DataFrame, kind: str, item: str, params: SummaryParams, variant: Sequence[str] | None = None) -> DataFrame:
+    """``df`` in the layout that all blocks share: keys, row_ord and each block's value columns."""
+    types = {"k_start": "bigint", "k_end": "bigint", "k_ref": "string", "k_alt": "string"}
+    keys = [F.col(c).alias(k) for c, k in zip(variant, types)] if variant else [_null(t).alias(k) for k, t in types.items()]
+    values = []
+    for block, headers in params.value_headers().items():
+        for header in headers:
+            name = display_to_name(header)
+            value = F.col(name) if block == kind else _null(VALUE_TYPES.get(header, "string"))
+            if VALUE_TYPES.get(header) == "double":
+                value = F.nanvl(value, _null("double"))
+            values.append(value.alias(f"{block}_{name}"))
+    return df.select(F.lit(kind).alias("kind"), *INDEX, F.col(item).alias("item"), *keys, "row_ord", *values)
+
+
 def marker_rows(tables: StudyTables, params: SummaryParams, source: DataFrame | None = None) -> DataFrame:
     """Receptor results in the common long layout (kind 'ihc')."""
     df = receptor_long(
         tables, params.markers, params.id_range, True, params.positive, params.negative,
         params.missing_tokens, source=source,
     )
-    return df.select(
-        F.lit("ihc").alias("kind"), "Participant_ID", "Date", F.col("Marker").alias("item"),
-        _null("bigint").alias("k_start"), _null("bigint").alias("k_end"),
-        _null("string").alias("k_ref"), _null("string").alias("k_alt"), "row_ord",
-        F.col("Status").alias("v1"), _null("string").alias("v2"), _null("string").alias("v3"),
-    )
+    return _long_rows(df, "ihc", "Marker", params)
 
 
 def copy_number_rows(tables: StudyTables, params: SummaryParams, source: DataFrame | None = None) -> DataFrame:
     """Copy-number calls in the common long layout (kind 'cnv')."""
     df = copy_number_long(tables, params.cnv_genes, params.id_range, params.cnv_reported_only, source=source)
-    return df.select(
-        F.lit("cnv").alias("kind"), "Participant_ID", "Date", F.col("Gene").alias("item"),
-        _null("bigint").alias("k_start"), _null("bigint").alias("k_end"),
-        _null("string").alias("k_ref"), _null("string").alias("k_alt"), "row_ord",
-        F.col("Copy_Number_Result").alias("v1"), _null("string").alias("v2"), _null("string").alias("v3"),
-    )
+    return _long_rows(df, "cnv", "Gene", params)
 
 
 def mutation_rows(tables: StudyTables, params: SummaryParams, source: DataFrame | None = None) -> DataFrame:
     """Sequence variant calls in the common long layout (kind 'mut')."""
-    df = variants_long(tables, params.mutation_genes, params.id_range, params.mutation_reported_only, source=source)
-    return df.select(
-        F.lit("mut").alias("kind"), "Participant_ID", "Date", F.col("Gene").alias("item"),
-        F.col("Position_Start").alias("k_start"), F.col("Position_End").alias("k_end"),
-        F.col("Reference_Base").alias("k_ref"), F.col("Variant_Base").alias("k_alt"), "row_ord",
-        F.col("Variant_Type").alias("v1"), F.col("Protein_Variant_Type").alias("v2"), F.col("Result_Type").alias("v3"),
+    df = variants_long(
+        tables, params.mutation_genes, params.id_range, params.mutation_reported_only, source=source, extra=True
     )
+    return _long_rows(df, "mut", "Gene", params, ("Position_Start", "Position_End", "Reference_Base", "Variant_Base"))
 
 
 def kept_rows(long: DataFrame) -> DataFrame:
@@ -122,16 +129,10 @@ def kept_rows(long: DataFrame) -> DataFrame:
     return dedup_keep_last(long, _LONG_KEY, "row_ord")
 
 
-def marker_block(params: SummaryParams) -> PivotBlock:
-    return PivotBlock("item", params.markers, [("v1", "Status")], only_when=F.col("kind") == "ihc")
-
-
-def copy_number_block(params: SummaryParams) -> PivotBlock:
-    return PivotBlock("item", params.cnv_genes, [("v1", "Copy Number Result")], only_when=F.col("kind") == "cnv")
-
-
-def mutation_block(params: SummaryParams) -> PivotBlock:
-    return PivotBlock("item", params.mutation_genes, list(MUTATION_ATTRIBUTES), only_when=F.col("kind") == "mut")
+def _block(params: SummaryParams, kind: str) -> PivotBlock:
+    items = {"ihc": params.markers, "cnv": params.cnv_genes, "mut": params.mutation_genes}[kind]
+    values = [(f"{kind}_{display_to_name(h)}", h) for h in params.value_headers()[kind]]
+    return PivotBlock("item", items, values, only_when=F.col("kind") == kind)
 
 
 def _subtype_inputs(marker_cells: Sequence[str], params: SummaryParams):
@@ -149,8 +150,7 @@ def wide_visits(
     with_subtype: bool = True,
 ) -> DataFrame:
     """Keep-last then pivot the long rows into one row per visit with any non-null cell."""
-    makers = {"ihc": marker_block, "cnv": copy_number_block, "mut": mutation_block}
-    cells_by_block = {b: makers[b](params).cells() for b in blocks}
+    cells_by_block = {b: _block(params, b).cells() for b in blocks}
     cells = [c for b in blocks for c in cells_by_block[b]]
     wide = pivot_last(kept_rows(long), INDEX, cells, "row_ord")
     order: list = [F.col(k) for k in INDEX]
@@ -167,11 +167,21 @@ def value_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in INDEX and c != "Subtype"]
 
 
-def patient_summary(tables: StudyTables, params: SummaryParams = SummaryParams()) -> DataFrame:
-    """The wide patient summary (unsorted; reports sort it when written)."""
-    long = marker_rows(tables, params).unionByName(copy_number_rows(tables, params)).unionByName(
-        mutation_rows(tables, params)
-    )
+def patient_summary(
+    tables: StudyTables, params: SummaryParams = SummaryParams(), before: datetime.datetime | None = None
+) -> DataFrame:
+    """The wide patient summary (unsorted; reports sort it when written).
+
+    With ``before`` only rows entered before that moment take part.
+    """
+
+    def rows(name: str) -> DataFrame:
+        df = tables.read(name)
+        return df if before is None else df.where(F.col("modified") < F.lit(before))
+
+    long = marker_rows(tables, params, rows("receptor_results")).unionByName(
+        copy_number_rows(tables, params, rows("copy_number_calls"))
+    ).unionByName(mutation_rows(tables, params, rows("sequence_variants")))
     wide = wide_visits(long, params)
     if params.drop_empty_columns:
         wide = drop_empty_columns(wide, value_columns(wide))

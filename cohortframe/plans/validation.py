@@ -50,6 +50,18 @@ def tag_variant_calls(tables: StudyTables) -> DataFrame:
     return joined.select(*sv.columns, _reasons(checks).alias("reasons"))
 
 
+def tag_copy_number_calls(tables: StudyTables) -> DataFrame:
+    """copy_number_calls with a ``reasons`` array of failed checks."""
+    cn = tables.copy_number_calls
+    joined = cn.join(_known_codes(tables, "gene_codes", "gene_id"), F.col("gene_id") == F.col("_known"), "left")
+    checks = [
+        ("bad_id", parse_participant_id("participant_id").isNull()),
+        ("bad_date", parse_date_text("collection_date").isNull()),
+        ("unknown_gene", F.col("_hit").isNull()),
+    ]
+    return joined.select(*cn.columns, _reasons(checks).alias("reasons"))
+
+
 def quarantine(tagged: DataFrame, id_columns: Sequence[str] = ("row_ord",)) -> DataFrame:
     """One row per failed check: the id columns and ``reason``."""
     return tagged.select(*id_columns, F.explode("reasons").alias("reason"))

@@ -23,6 +23,10 @@ from cohortframe.operators.lookups import BROADCAST_LIMIT, Lookup, decode_lookup
 from cohortframe.sources.schemas import HEADERS, HIDDEN, LOOKUP_FIELDS, SCHEMAS
 
 
+# Ends the name of a filter on a coded field's label.
+LABEL_SUFFIX = "/display_name"
+
+
 class StudyTables:
     """Names to DataFrames for one study export.
 
@@ -75,8 +79,24 @@ class StudyTables:
 def scan_table(
     tables: StudyTables, name: str, filters: Iterable[Filter] | None = None
 ) -> DataFrame:
-    """Stored rows of ``name`` satisfying every filter, all stored columns unchanged."""
-    return apply_filters(tables.read(name), filters)
+    """Stored rows of ``name`` satisfying every filter, all stored columns unchanged.
+
+    A filter on ``<code field>/display_name`` compares the label that the field's lookup list
+    gives; codes without a label never match. It is answered by the codes of the matching
+    labels, before anything is decoded.
+    """
+    df = tables.read(name)
+    labels = [f for f in filters or () if f[0].endswith(LABEL_SUFFIX)]
+    df = apply_filters(df, [f for f in filters or () if f not in labels])
+    lists = {field: (list_name, key) for field, list_name, key in LOOKUP_FIELDS.get(name, ())}
+    for column, op, value in labels:
+        field = column.removesuffix(LABEL_SUFFIX)
+        if field not in lists:
+            raise ValueError(f"{name} has no lookup field {field!r}")
+        pairs = tables.lookup(*lists[field]).pairs()
+        codes = apply_filters(pairs, [("_lk_label", op, value)]).select("_lk_key")
+        df = df.join(codes, qcol(field) == F.col("_lk_key"), "left_semi")
+    return df
 
 
 def visible_columns(name: str, df: DataFrame) -> list[str]:
@@ -103,7 +123,18 @@ def scan_decoded(
     Filters apply to stored values before decoding, so they reach the scan. ``keep`` names
     hidden fields to retain under their stored names (for example ``row_ord``).
     """
-    df = scan_table(tables, name, filters)
+    return show_decoded(tables, name, scan_table(tables, name, filters), headers, keep, broadcast_limit)
+
+
+def show_decoded(
+    tables: StudyTables,
+    name: str,
+    df: DataFrame,
+    headers: dict[str, str] | None = None,
+    keep: Sequence[str] = (),
+    broadcast_limit: int = BROADCAST_LIMIT,
+) -> DataFrame:
+    """Stored rows ``df`` of table ``name`` as ``scan_decoded`` returns them."""
     cols = visible_columns(name, df)
     df = df.select(*[qcol(c) for c in list(keep) + cols if c in df.columns])
     fields = [
