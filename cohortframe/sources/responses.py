@@ -3,12 +3,12 @@
 A response body is a JSON envelope: ``columnModel`` (field name, display header, hidden flag
 per column), ``metaData.fields`` (type and optional lookup descriptor per field),
 ``rowCount`` and ``rows`` (objects of JSON scalars). Bodies are parsed with ``from_json``
-against a declared envelope schema; rows become ``map<string,string>`` so every value keeps
-its JSON text (numbers in their written decimal form, booleans as 'true'/'false').
+against a declared envelope schema; rows become maps of typed values, so every value keeps
+its text (numbers in their shortest decimal form, booleans as 'true'/'false').
 
 Ingesting keeps, per response, the visible columns of its own column model under their
 headers, one output row per element of ``rows`` with its 0-based position. Coded fields are
-decoded through the list their lookup descriptor names; a descriptor keyed by
+decoded through the list that the response's own lookup descriptor names; a descriptor keyed by
 ``ParticipantID`` (the participant register) is never decoded. A response saved more than
 once is ingested once.
 """
@@ -28,7 +28,7 @@ ENVELOPE_SCHEMA = (
     "columnModel array<struct<dataIndex:string, header:string, hidden:boolean>>, "
     "metaData struct<fields:array<struct<name:string, type:string, "
     "lookup:struct<schema:string, queryName:string, keyColumn:string>>>>, "
-    "rows array<map<string,string>>"
+    "rows array<map<string,variant>>"
 )
 
 # Lookup key columns that name the participant register rather than a label list.
@@ -44,9 +44,9 @@ def parse_envelopes(responses: DataFrame) -> DataFrame:
 def envelope_rows(envelopes: DataFrame) -> DataFrame:
     """One row per returned record: response_id, row_index, the record map, the column model."""
     return envelopes.select(
-        "response_id", "query_name", F.col("env.columnModel").alias("cm"),
+        "response_id", "query_name", F.col("env.columnModel").alias("cm"), F.col("env.metaData.fields").alias("fields"),
         F.posexplode(F.col("env.rows")).alias("row_index", "record"),
-    ).select("response_id", "query_name", "cm", F.col("row_index").cast("int").alias("row_index"), "record")
+    ).select("response_id", "query_name", "cm", "fields", F.col("row_index").cast("int").alias("row_index"), "record")
 
 
 def _visible_index(header: str) -> Column:
@@ -81,16 +81,16 @@ def header_fields(models: list[list]) -> dict[str, set[str]]:
     return out
 
 
-def lookup_descriptors(envelopes: DataFrame) -> dict[str, tuple[str, str, str]]:
-    """Field name -> (schema, list name, key column) for fields with a lookup descriptor."""
+def lookup_descriptors(envelopes: DataFrame) -> list[tuple[str, str, str, str]]:
+    """The distinct (field, schema, list name, key column) of fields with a lookup descriptor."""
     fields = envelopes.select(F.explode(F.col("env.metaData.fields")).alias("f")).where(F.col("f.lookup").isNotNull())
     rows = fields.select("f.name", "f.lookup.schema", "f.lookup.queryName", "f.lookup.keyColumn").distinct().collect()
-    out: dict[str, tuple[str, str, str]] = {}
-    for r in rows:
-        if r["name"] in out and out[r["name"]] != (r["schema"], r["queryName"], r["keyColumn"]):
-            raise ValueError(f"field {r['name']!r} names different lookups in different responses")
-        out[r["name"]] = (r["schema"], r["queryName"], r["keyColumn"])
-    return out
+    return sorted((tuple(r) for r in rows if r["queryName"] and r["keyColumn"]), key=repr)
+
+
+def _own_lookup(field: Column) -> Column:
+    """The lookup descriptor that a response itself gives for ``field``."""
+    return F.try_element_at(F.filter(F.col("fields"), lambda f: f["name"] == field), F.lit(1))["lookup"]
 
 
 def ingest_responses(
@@ -112,25 +112,31 @@ def ingest_responses(
     if headers is None:
         headers = visible_headers(models)
     shown = header_fields(models)
-    descriptors = lookup_descriptors(env) if resolve_list is not None else {}
+    descriptors = lookup_descriptors(env) if resolve_list is not None else []
     rows = envelope_rows(env)
     cols = [F.col("response_id"), F.col("row_index")]
     field_of: dict[str, Column] = {}
     for h in headers:
         idx = _visible_index(h)
         field_of[h] = idx
-        cols.append(F.col("record")[idx].alias(display_to_name(h)))
+        cols.append(F.col("record")[idx].cast("string").alias(display_to_name(h)))
     # Field name behind each header (metadata only), to pick its lookup descriptor.
-    table = rows.select(*cols, *[field_of[h].alias(f"_field_{i}") for i, h in enumerate(headers)])
+    table = rows.select(*cols, *[
+        c for i, h in enumerate(headers)
+        for c in (field_of[h].alias(f"_field_{i}"), _own_lookup(field_of[h]).alias(f"_lookup_{i}"))
+    ])
     for i, h in enumerate(headers):
         name = display_to_name(h)
-        for field, (schema, list_name, key_column) in descriptors.items():
+        for field, schema, list_name, key_column in descriptors:
             if key_column in REGISTER_KEYS or field not in shown.get(h, set()):
                 continue
             lookup = Lookup(resolve_list(schema, list_name), key_column_name(key_column))
             table = decode_column(
                 table, name, lookup, broadcast_limit=broadcast_limit, match_as_text=True,
-                only_when=F.col(f"_field_{i}") == F.lit(field),
+                only_when=(F.col(f"_field_{i}") == F.lit(field))
+                & F.col(f"_lookup_{i}.schema").eqNullSafe(F.lit(schema))
+                & (F.col(f"_lookup_{i}.queryName") == F.lit(list_name))
+                & (F.col(f"_lookup_{i}.keyColumn") == F.lit(key_column)),
             )
     out_cols = ["response_id", "row_index"] + [display_to_name(h) for h in headers]
     return table.select(*out_cols)

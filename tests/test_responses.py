@@ -57,6 +57,28 @@ def test_envelopes_round_trip_to_decoded_rows(spark, workdir):
     ], key=repr)
 
 
+def test_each_response_is_read_by_its_own_description(spark, workdir):
+    stored(spark, workdir, "marker_codes", MARKER_CODES)
+    stored(spark, workdir, "gene_codes", [{"gene_id": 1, "display_name": "ERBB2"}])
+    tables = StudyTables(spark, workdir)
+    genes = {"schema": "lists", "queryName": "gene_codes", "keyColumn": "gene_codes/gene_id"}
+    other = [{**f, "lookup": genes} if f["name"] == "marker_id" else f for f in FIELDS]
+    # Made-up records: a whole number with a decimal point, the same as text, and odd column models.
+    rows = [{"ParticipantID": 1009.0, "marker_id": 1, "status": "1009.0"}]
+    bodies = [
+        json.dumps({"columnModel": model, "metaData": {"fields": fields}, "rows": rows})
+        for model, fields in [(COLUMN_MODEL, FIELDS), (COLUMN_MODEL, other), ([], FIELDS), (COLUMN_MODEL[:1], FIELDS)]
+    ]
+    responses = spark.createDataFrame(
+        [(i, "study", "q", None, b) for i, b in enumerate(bodies)],
+        "response_id bigint, schema_name string, query_name string, fetched_at timestamp, body string",
+    )
+    out = ingest_responses(responses, "q", lambda _s, name: tables.read(name)).drop("Date")
+    assert rows_of(out) == sorted([
+        (0, 0, "1009", "ER", "1009.0"), (1, 0, "1009", "ERBB2", "1009.0"), (2, 0, None, None, None), (3, 0, "1009", None, None),
+    ], key=repr)
+
+
 def test_ingest_matches_decoding_of_stored_table(spark, data_root):
     tables = StudyTables(spark, f"{data_root}/sf0.001")
     rr = decoded_markers(tables).select("row_ord", "participant_id", "visit_date", "Marker", "status")
