@@ -106,17 +106,20 @@ def read_latest(tables: StudyTables, path: str) -> DataFrame:
     return read_stored(tables.spark, path, PARTITION)
 
 
-def superseded_results(tables: StudyTables) -> DataFrame:
+def superseded_results(tables: StudyTables, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every receptor result replaced by a later entry of its key, with its replacement.
 
+    ``keep`` names stored columns of the replacing entry to add as ``kept_<name>``.
+
     Written as a join of all entries to the kept entry of their key (null-safe on the key),
     not as a window over each key: adaptive execution splits a key holding a large share of
     the rows across tasks, while the kept side has one row per key.
     """
-    entries = receptor_entries(tables)
+    entries = receptor_long(tables, recode=False, keep=keep)
     kept = dedup_keep_last(entries, RECEPTOR_KEY).select(
         *[F.col(k).alias(f"_k_{k}") for k in RECEPTOR_KEY],
         F.col("row_ord").alias("kept_row_ord"), F.col("Status").alias("kept_status"),
+        *[F.col(c).alias(f"kept_{c}") for c in keep],
     )
     cond = None
     for k in RECEPTOR_KEY:
@@ -126,6 +129,7 @@ def superseded_results(tables: StudyTables) -> DataFrame:
     return joined.select(
         "row_ord", "Participant_ID", "Date", "Marker", "Status", "kept_row_ord", "kept_status",
         (~F.col("Status").eqNullSafe(F.col("kept_status"))).alias("changed"),
+        *[f"kept_{c}" for c in keep],
     )
 
 
@@ -194,10 +198,8 @@ def late_corrections(tables: StudyTables, min_days: float = 90.0) -> DataFrame:
     row_ord, Participant_ID, Date, Marker, Status (the replaced status), kept_row_ord,
     kept_status and lag_days (days from the visit date to the replacing entry).
     """
-    modified = tables.receptor_results.select(F.col("row_ord").alias("m_row_ord"), F.col("modified").alias("kept_modified"))
-    replaced = superseded_results(tables).where(F.col("changed"))
-    with_entry = replaced.join(modified, F.col("kept_row_ord") == F.col("m_row_ord"), "inner")
+    replaced = superseded_results(tables, keep=("modified",)).where(F.col("changed"))
     lag = (F.unix_micros("kept_modified").cast("double") / 1e6 - epoch_seconds_ntz("Date")) / 86400.0
-    return with_entry.select(
+    return replaced.select(
         "row_ord", "Participant_ID", "Date", "Marker", "Status", "kept_row_ord", "kept_status", lag.alias("lag_days")
     ).where(F.col("lag_days") > F.lit(min_days))
