@@ -7,34 +7,20 @@ A lookup list maps a key to a ``display_name``. Decoding never changes the row c
 * a NULL code stays NULL; labels are never decoded again.
 
 Each field is decoded on its own with a left join against the list, deduplicated on its key.
-The list is broadcast only after its row count has been checked against ``broadcast_limit``;
-a larger list falls back to an ordinary shuffled join, so a growing list degrades gracefully
-instead of exhausting executor memory.
+No join is told to broadcast its list: Spark does so by the list's size in bytes, and shuffles a
+list that has grown beyond ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.names import qcol
 
-# Lists up to this many rows are shipped to every executor instead of shuffling the table.
-BROADCAST_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large input.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def key_column_name(key_column: str) -> str:
     """The list's key column named by a lookup descriptor: 'gene_codes/gene_id' -> 'gene_id'."""
@@ -43,27 +29,19 @@ def key_column_name(key_column: str) -> str:
 
 @dataclass(eq=False)
 class Lookup:
-    """A lookup list: a DataFrame with a key column and a label column.
-
-    The deduplicated, size-checked join side is prepared once per Lookup and reused by every
-    decode through it.
-    """
+    """A lookup list: a DataFrame with a key column and a label column."""
 
     table: DataFrame
     key: str
     label: str = "display_name"
     order_by: str | None = None
-    _prepared: dict = field(default_factory=dict, repr=False)
-
-    def join_side(self, broadcast_limit: int = BROADCAST_LIMIT, as_text: bool = False) -> DataFrame:
-        """(``_lk_key``, ``_lk_label``, ``_lk_hit``) rows, broadcast when within the limit."""
-        slot = (broadcast_limit, as_text)
-        if slot not in self._prepared:
-            pairs = self.pairs()
-            if as_text:
-                pairs = pairs.select(F.col("_lk_key").cast("string").alias("_lk_key"), "_lk_label")
-            self._prepared[slot] = bounded_broadcast(pairs.withColumn("_lk_hit", F.lit(True)), broadcast_limit)
-        return self._prepared[slot]
+
+    def join_side(self, as_text: bool = False) -> DataFrame:
+        """(``_lk_key``, ``_lk_label``, ``_lk_hit``) rows, one per key."""
+        pairs = self.pairs()
+        if as_text:
+            pairs = pairs.select(F.col("_lk_key").cast("string").alias("_lk_key"), "_lk_label")
+        return pairs.withColumn("_lk_hit", F.lit(True))
 
     def pairs(self) -> DataFrame:
         """One (key, label) row per key; when a key repeats, its last row wins.
@@ -87,7 +65,6 @@ def decode_column(
     column: str,
     lookup: Lookup,
     out_name: str | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT,
     match_as_text: bool = False,
     only_when: Column | None = None,
 ) -> DataFrame:
@@ -99,7 +76,7 @@ def decode_column(
     """
     if lookup.label not in lookup.table.columns:
         return df
-    pairs = lookup.join_side(broadcast_limit, match_as_text)
+    pairs = lookup.join_side(match_as_text)
     code = qcol(column)
     cond = code.cast("string") == F.col("_lk_key") if match_as_text else code == F.col("_lk_key")
     if only_when is not None:
@@ -119,7 +96,6 @@ def decode_column(
 def decode_lookups(
     df: DataFrame,
     fields: Sequence[tuple[str, Lookup]],
-    broadcast_limit: int = BROADCAST_LIMIT,
     skip_key_columns: Sequence[str] = ("ParticipantID",),
 ) -> DataFrame:
     """Decode several coded fields, each through its own list.
@@ -131,7 +107,7 @@ def decode_lookups(
     for column, lookup in fields:
         if column not in df.columns or lookup.key in skip_key_columns:
             continue
-        df = decode_column(df, column, lookup, broadcast_limit=broadcast_limit)
+        df = decode_column(df, column, lookup)
     return df
 
 
@@ -140,7 +116,6 @@ def filter_lookup_label(
     column: str,
     lookup: Lookup,
     labels: Sequence[str],
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Keep rows whose code's label is one of ``labels``, before any decoding.
 
@@ -148,5 +123,4 @@ def filter_lookup_label(
     match.
     """
     wanted = lookup.pairs().where(F.col("_lk_label").isin(list(labels))).select("_lk_key")
-    wanted = bounded_broadcast(wanted, broadcast_limit)
     return df.join(wanted, qcol(column) == F.col("_lk_key"), "left_semi")

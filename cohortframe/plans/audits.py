@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.parse import parse_date_text, parse_participant_id
 from cohortframe.functions.recode import MISSING_TOKENS, nullify_tokens, recode_status
-from cohortframe.operators.lookups import bounded_broadcast
 from cohortframe.plans.clean import decoded_genes, decoded_markers
 from cohortframe.sources.tables import StudyTables
 
@@ -83,7 +82,7 @@ def unmatched_lookup_codes(tables: StudyTables) -> DataFrame:
             tables.read(table).where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("code")).agg(F.count(F.lit(1)).alias("rows"))
         )
-        keys = bounded_broadcast(tables.read(list_name).select(F.col(column).alias("list_code")).distinct())
+        keys = tables.read(list_name).select(F.col(column).alias("list_code")).distinct()
         missing = counts.join(keys, F.col("code") == F.col("list_code"), "left_anti")
         parts.append(missing.select(F.lit(table).alias("source"), F.col("code").cast("int").alias("code"), "rows"))
     return _union(parts)

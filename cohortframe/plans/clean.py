@@ -38,6 +38,19 @@ def _keyed(df: DataFrame, id_col: str, date_col: str, id_range: tuple[int, int]
     return df
 
 
+def _with_codes_of(tables: StudyTables, df: DataFrame, field: str, list_name: str, labels: Sequence[str] | None) -> DataFrame:
+    """``df`` without the rows whose code in ``field`` cannot decode to one of ``labels``.
+
+    The labels' codes are looked up first, so the filter reaches the scan and other rows are never
+    parsed. A code that its list lacks decodes to its own text, so a label may be such a text.
+    """
+    if labels is None:
+        return df
+    named = tables.lookup(list_name, field).pairs().where(F.col("_lk_label").isin(list(labels)))
+    codes = [r["_lk_key"] for r in named.select("_lk_key").collect()]
+    return df.where(F.col(field).isin(sorted({*codes, *(int(x) for x in labels if x.isdecimal())})))
+
+
 def decoded_markers(tables: StudyTables, receptor: DataFrame | None = None) -> DataFrame:
     """receptor_results with ``marker_id`` decoded to ``Marker`` (row count unchanged)."""
     df = receptor if receptor is not None else tables.receptor_results
@@ -69,7 +82,7 @@ def receptor_long(
     df = (source if source is not None else tables.receptor_results).select(
         "row_ord", "participant_id", "visit_date", "marker_id", "status", *keep
     )
-    df = decoded_markers(tables, df)
+    df = decoded_markers(tables, _with_codes_of(tables, df, "marker_id", "marker_codes", markers))
     df = _keyed(df, "participant_id", "visit_date", id_range)
     if markers is not None:
         df = df.where(F.col("Marker").isin(list(markers)))
@@ -94,7 +107,7 @@ def copy_number_long(
     )
     if reported_only:
         df = df.where(F.col("reported"))
-    df = decoded_genes(tables, "copy_number_calls", df)
+    df = decoded_genes(tables, "copy_number_calls", _with_codes_of(tables, df, "gene_id", "gene_codes", genes))
     df = _keyed(df, "participant_id", "collection_date", id_range)
     if genes is not None:
         df = df.where(F.col("Gene").isin(list(genes)))
@@ -133,7 +146,7 @@ def variants_long(
     df = (source if source is not None else tables.sequence_variants).select(*cols)
     if reported_only:
         df = df.where(F.col("reported"))
-    df = decoded_genes(tables, "sequence_variants", df)
+    df = decoded_genes(tables, "sequence_variants", _with_codes_of(tables, df, "gene_id", "gene_codes", genes))
     df = _keyed(df, "participant_id", "collection_date", id_range)
     if genes is not None:
         df = df.where(F.col("Gene").isin(list(genes)))

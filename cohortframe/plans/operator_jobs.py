@@ -19,7 +19,9 @@ from cohortframe.operators.lookups import filter_lookup_label
 from cohortframe.operators.reshape import order_columns, sort_by_key
 from cohortframe.plans.clean import decoded_genes, decoded_markers
 from cohortframe.plans.study_jobs import ALL, plain_names
-from cohortframe.plans.summary import CNV_GENES, INDEX, MARKERS, pivot_copy_number, pivot_mutations, subtype_per_visit, pivot_markers
+from cohortframe.plans.summary import (
+    CNV_GENES, INDEX, MARKERS, marker_rows, pivot_copy_number, pivot_markers, pivot_mutations, subtype_per_visit, wide_visits,
+)
 from cohortframe.session import new_run_folder
 from cohortframe.sources.delimited import read_delimited, write_delimited, write_reports
 from cohortframe.sources.schemas import HEADERS, SCHEMAS
@@ -93,11 +95,8 @@ def align_visit_tables(spark: SparkSession, root: str) -> DataFrame:
     genomic results have a NULL subtype. Equal to the patient summary over all participants.
     """
     tables = _tables(spark, root)
-    markers = pivot_markers(tables, ALL)
-    visits = subtype_per_visit(tables, ALL).select(*INDEX, "Subtype")
-    marker_block = markers.join(visits, list(INDEX), "inner")
-    wide = align_outer([marker_block, pivot_copy_number(tables, ALL), pivot_mutations(tables, ALL)], list(INDEX))
-    return wide
+    markers = wide_visits(marker_rows(tables, ALL), ALL, ("ihc",))
+    return align_outer([markers, pivot_copy_number(tables, ALL), pivot_mutations(tables, ALL)], list(INDEX))
 
 
 def join_receptor_to_specimen_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +143,10 @@ def write_specimens_csv(spark: SparkSession, root: str) -> DataFrame:
 def write_visit_reports(spark: SparkSession, root: str) -> DataFrame:
     """Per-visit subtypes written as one sorted report per subtype, read back as one table."""
     tables = _tables(spark, root)
-    visits = subtype_per_visit(tables, ALL)
-    names = ["Luminal A", "Luminal B", "Triple Negative", "Undetermined"]
     folder = new_run_folder(spark, "write_reports")
+    subtype_per_visit(tables, ALL).write.parquet(f"{folder}/visits")
+    visits = spark.read.parquet(f"{folder}/visits")
+    names = ["Luminal A", "Luminal B", "Triple Negative", "Undetermined"]
     reports = [(n.replace(" ", "_"), visits.where(F.col("Subtype") == n)) for n in names]
     paths = write_reports(reports, folder, [list(INDEX)] * len(reports))
     schema = visits.schema

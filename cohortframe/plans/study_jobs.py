@@ -125,8 +125,12 @@ def cohort_summary_report(spark: SparkSession, root: str) -> DataFrame:
 
 def participant_summary_report(spark: SparkSession, root: str, participant: int = 100) -> DataFrame:
     """One participant's rows without the id column; writes <participant>_summary."""
-    run = _summary_run(spark, root, SummaryParams(participant=participant), "participant_summary_report")
-    return select_participant(run.summary, "Participant_ID", participant)
+    folder, (low, high) = new_run_folder(spark, "participant_summary_report"), SummaryParams().id_range
+    only = SummaryParams(id_range=(max(low, participant), min(high, participant + 1)))
+    rows = select_participant(_store(summary.patient_summary(_tables(spark, root), only), folder, "summary"), "Participant_ID", participant)
+    if participant > 0:
+        write_delimited(rows.orderBy("Date"), f"{folder}/{participant}_summary", "tsv")
+    return rows
 
 
 def configured_patient_summary(spark: SparkSession, root: str) -> DataFrame:

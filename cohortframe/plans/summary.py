@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -239,7 +239,7 @@ def run_patient_summary(
 ) -> SummaryRun:
     """Build the summary, store it once, and write the requested reports from the stored copy.
 
-    Writes ``<out_dir>/summary`` (Parquet), then either ``All_patient_summaries`` or, when a
+    Writes ``<out_dir>/summary`` (Parquet, empty columns included), then either ``All_patient_summaries`` or, when a
     cohort is set, ``<cohort_name>_summaries`` in its place, and ``<participant>_summary``
     when a participant is set; reports are sorted by participant id then date. Also counts
     the visits whose statuses cannot yield a subtype.
@@ -247,8 +247,10 @@ def run_patient_summary(
     out_dir = out_dir.rstrip("/")
     spark = tables.spark
     summary_path = f"{out_dir}/summary"
-    patient_summary(tables, params).write.mode("overwrite").parquet(summary_path)
+    patient_summary(tables, replace(params, drop_empty_columns=False)).write.mode("overwrite").parquet(summary_path)
     stored = spark.read.parquet(summary_path)
+    if params.drop_empty_columns:
+        stored = drop_empty_columns(stored, value_columns(stored))
     reports: dict[str, str] = {}
     if params.cohort is not None:
         name = f"{params.cohort_name}_summaries"

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.parse import parse_date_text, parse_participant_id
-from cohortframe.operators.lookups import bounded_broadcast
 from cohortframe.sources.tables import StudyTables
 
 
@@ -22,7 +21,7 @@ def _reasons(checks: Sequence[tuple[str, Column]]) -> Column:
 
 
 def _known_codes(tables: StudyTables, list_name: str, key: str) -> DataFrame:
-    return bounded_broadcast(tables.read(list_name).select(F.col(key).alias("_known"), F.lit(True).alias("_hit")).distinct())
+    return tables.read(list_name).select(F.col(key).alias("_known"), F.lit(True).alias("_hit")).distinct()
 
 
 def tag_receptor_results(tables: StudyTables) -> DataFrame:

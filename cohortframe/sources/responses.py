@@ -21,15 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.names import display_to_name, qcol
-from cohortframe.operators.lookups import BROADCAST_LIMIT, Lookup, decode_column, key_column_name
+from cohortframe.operators.lookups import Lookup, decode_column, key_column_name
 
-ENVELOPE_SCHEMA = (
-    "rowCount bigint, "
+LAYOUT_SCHEMA = (
     "columnModel array<struct<dataIndex:string, header:string, hidden:boolean>>, "
     "metaData struct<fields:array<struct<name:string, type:string, "
-    "lookup:struct<schema:string, queryName:string, keyColumn:string>>>>, "
-    "rows array<map<string,variant>>"
+    "lookup:struct<schema:string, queryName:string, keyColumn:string>>>>"
 )
+ENVELOPE_SCHEMA = f"rowCount bigint, {LAYOUT_SCHEMA}, rows array<map<string,variant>>"
 
 # Lookup key columns that name the participant register rather than a label list.
 REGISTER_KEYS = ("ParticipantID",)
@@ -55,10 +54,20 @@ def _visible_index(header: str) -> Column:
     return F.try_element_at(matches, F.lit(1))["dataIndex"]
 
 
-def column_models(envelopes: DataFrame) -> list[list]:
-    """The distinct column models of the given responses (metadata only, a few rows)."""
-    rows = envelopes.select(F.col("env.columnModel").alias("cm")).where(F.col("cm").isNotNull()).distinct().collect()
-    return [r["cm"] for r in rows]
+def response_layouts(responses: DataFrame) -> tuple[list[list], list[tuple[str, str, str, str]]]:
+    """The distinct column models, and the distinct (field, schema, list name, key column) of fields
+    with a lookup descriptor, from one pass over the bodies' metadata.
+
+    Responses of one query share a few layouts, which are made distinct before they are collected.
+    """
+    layout = F.from_json("body", LAYOUT_SCHEMA)
+    described = F.filter(layout["metaData"]["fields"], lambda f: f["lookup"].isNotNull())
+    rows = responses.select(layout["columnModel"].alias("cm"), described.alias("described")).distinct().collect()
+    found = {
+        (f["name"], f["lookup"]["schema"], f["lookup"]["queryName"], f["lookup"]["keyColumn"])
+        for r in rows for f in r["described"] or () if f["lookup"]["queryName"] and f["lookup"]["keyColumn"]
+    }
+    return [r["cm"] for r in rows if r["cm"] is not None], sorted(found, key=repr)
 
 
 def visible_headers(models: list[list]) -> list[str]:
@@ -81,13 +90,6 @@ def header_fields(models: list[list]) -> dict[str, set[str]]:
     return out
 
 
-def lookup_descriptors(envelopes: DataFrame) -> list[tuple[str, str, str, str]]:
-    """The distinct (field, schema, list name, key column) of fields with a lookup descriptor."""
-    fields = envelopes.select(F.explode(F.col("env.metaData.fields")).alias("f")).where(F.col("f.lookup").isNotNull())
-    rows = fields.select("f.name", "f.lookup.schema", "f.lookup.queryName", "f.lookup.keyColumn").distinct().collect()
-    return sorted((tuple(r) for r in rows if r["queryName"] and r["keyColumn"]), key=repr)
-
-
 def _own_lookup(field: Column) -> Column:
     """The lookup descriptor that a response itself gives for ``field``."""
     return F.try_element_at(F.filter(F.col("fields"), lambda f: f["name"] == field), F.lit(1))["lookup"]
@@ -98,7 +100,6 @@ def ingest_responses(
     query_name: str,
     resolve_list: Callable[[str, str], DataFrame] | None = None,
     headers: Sequence[str] | None = None,
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Decoded table of the records of every saved response to ``query_name``.
 
@@ -107,13 +108,14 @@ def ingest_responses(
     ``resolve_list(schema, list_name)`` returns a lookup list as a DataFrame; without it
     nothing is decoded.
     """
-    env = parse_envelopes(responses.where(F.col("query_name") == F.lit(query_name)))
-    models = column_models(env)
+    saved = responses.where(F.col("query_name") == F.lit(query_name))
+    models, descriptors = response_layouts(saved)
     if headers is None:
         headers = visible_headers(models)
     shown = header_fields(models)
-    descriptors = lookup_descriptors(env) if resolve_list is not None else []
-    rows = envelope_rows(env)
+    if resolve_list is None:
+        descriptors = []
+    rows = envelope_rows(parse_envelopes(saved))
     cols = [F.col("response_id"), F.col("row_index")]
     field_of: dict[str, Column] = {}
     for h in headers:
@@ -132,7 +134,7 @@ def ingest_responses(
                 continue
             lookup = Lookup(resolve_list(schema, list_name), key_column_name(key_column))
             table = decode_column(
-                table, name, lookup, broadcast_limit=broadcast_limit, match_as_text=True,
+                table, name, lookup, match_as_text=True,
                 only_when=(F.col(f"_field_{i}") == F.lit(field))
                 & F.col(f"_lookup_{i}.schema").eqNullSafe(F.lit(schema))
                 & (F.col(f"_lookup_{i}.queryName") == F.lit(list_name))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.names import qcol
 from cohortframe.operators.filters import Filter, apply_filters
-from cohortframe.operators.lookups import BROADCAST_LIMIT, Lookup, decode_lookups
+from cohortframe.operators.lookups import Lookup, decode_lookups
 from cohortframe.sources.schemas import HEADERS, HIDDEN, LOOKUP_FIELDS, SCHEMAS
 
 
@@ -116,14 +116,13 @@ def scan_decoded(
     filters: Iterable[Filter] | None = None,
     headers: dict[str, str] | None = None,
     keep: Sequence[str] = (),
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Visible fields of ``name``, codes decoded through their lists, named by display header.
 
     Filters apply to stored values before decoding, so they reach the scan. ``keep`` names
     hidden fields to retain under their stored names (for example ``row_ord``).
     """
-    return show_decoded(tables, name, scan_table(tables, name, filters), headers, keep, broadcast_limit)
+    return show_decoded(tables, name, scan_table(tables, name, filters), headers, keep)
 
 
 def show_decoded(
@@ -132,7 +131,6 @@ def show_decoded(
     df: DataFrame,
     headers: dict[str, str] | None = None,
     keep: Sequence[str] = (),
-    broadcast_limit: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Stored rows ``df`` of table ``name`` as ``scan_decoded`` returns them."""
     cols = visible_columns(name, df)
@@ -141,7 +139,7 @@ def show_decoded(
         (field, tables.lookup(list_name, key))
         for field, list_name, key in LOOKUP_FIELDS.get(name, ())
     ]
-    df = decode_lookups(df, fields, broadcast_limit=broadcast_limit)
+    df = decode_lookups(df, fields)
     return rename_columns(df, headers if headers is not None else HEADERS.get(name, {}))
 
 

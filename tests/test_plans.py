@@ -44,3 +44,10 @@ def test_scan_filters_are_pushed(tables):
 def test_scan_reads_only_needed_columns(tables):
     plan = _plan(summary.subtype_per_visit(tables, summary.SummaryParams(id_range=None)))
     assert "lab_comment" not in plan and "modified" not in plan
+
+
+def test_summary_scans_only_the_codes_of_its_labels(tables):
+    plan = _plan(summary.patient_summary(tables, summary.SummaryParams(id_range=None)))
+    scans = [part.split("\n\n")[0] for part in plan.split(") Scan parquet")[1:]]
+    observations = [scan for scan in scans if "row_ord" in scan]
+    assert len(observations) == 3 and all("In(marker_id" in scan or "In(gene_id" in scan for scan in observations)
