@@ -29,7 +29,6 @@ TERM = re.compile(r"[^\W\d_]+")
 STEM = 4
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
-LEAST_SHARE_OF_STRONGEST = 0.1
 
 
 def terms_of(text: str) -> list[str]:
@@ -82,11 +81,11 @@ def unit_vector(terms: list[int], counts: list[int], idf: np.ndarray) -> dict[in
     return {t: w / length for t, w in weights.items()} if length else {}
 
 
-def telling_terms(examples: DataFrame, most: int, least_association: float) -> list[str]:
+def telling_terms(examples: DataFrame, least_association: float) -> list[str]:
     """Terms whose presence depends on the label, by the log-likelihood ratio, strongest first.
 
-    Terms far weaker than the strongest one are left out: most of them are rare words of a labelled
-    document that has copies. A stem counts only when no single word explains its strength.
+    Equal texts count once, so that copies do not make their rare words look telling. A stem counts
+    only when no single word explains its strength.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,19 +96,19 @@ def telling_terms(examples: DataFrame, most: int, least_association: float) -> l
                 yield pa.record_batch({"term": pa.array(list(terms), pa.string()), "label": pa.array([label] * len(terms), pa.int32()),
                                        "n": pa.array(list(terms.values()), pa.int64())})
 
+    examples = examples.select("text", "label").dropDuplicates()
     total = {r.label: r["count"] for r in examples.groupBy("label").count().collect()}
     if len(total) < 2:
         return []
-    by_term = examples.select("text", "label").mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
+    by_term = examples.mapInArrow(count, "term string, label int, n long").groupBy("term").agg(
         *[F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)])
     seen, share = F.col("n0") + F.col("n1"), total[1] / (total[0] + total[1])
     part = lambda n, expected: F.when(n > 0, n * F.ln(n / expected)).otherwise(0.0)
     absent = [F.lit(total[y]) - F.col(f"n{y}") for y in (0, 1)]
     ratio = 2 * (part(F.col("n1"), seen * share) + part(F.col("n0"), seen * (1 - share))
                  + part(absent[1], (absent[0] + absent[1]) * share) + part(absent[0], (absent[0] + absent[1]) * (1 - share)))
-    strong = by_term.withColumn("ratio", ratio).where(F.col("ratio") >= least_association)
-    found = strong.orderBy(F.desc("ratio"), "term").limit(most).collect()
-    found = [r for r in found if r.ratio >= LEAST_SHARE_OF_STRONGEST * found[0].ratio]
+    strong = by_term.select("term", ratio.alias("ratio")).where(F.col("ratio") >= least_association)
+    found = sorted(strong.collect(), key=lambda r: (-r.ratio, r.term))  # bounded by the number of examples
     word = {}
     for r in found:
         if not r.term.endswith("-"):
@@ -118,7 +117,7 @@ def telling_terms(examples: DataFrame, most: int, least_association: float) -> l
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2000, least_association: float = 25.0, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_association: float = 25.0, neighbours: int = 15
 ) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for every row.
 
@@ -128,7 +127,7 @@ def score_toxicity(
     """
     read = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     examples = sample_labelled(read, labels.withColumn("label", F.col("label").cast("int")), max_examples)
-    number = {t: i for i, t in enumerate(telling_terms(examples, max_terms, least_association))}
+    number = {t: i for i, t in enumerate(telling_terms(examples, least_association))}
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +138,7 @@ def score_toxicity(
 
     vectors = stored(read.mapInArrow(weigh, "doc_id long, terms array<int>, counts array<int>"), "term-counts")
     n_docs, idf = vectors.count(), np.zeros(len(number))
-    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # at most max_terms rows
+    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # one row for each telling term
         idf[r.term] = math.log((1 + n_docs) / (1 + r["count"])) + 1
     known = sorted(sample_labelled(vectors, labels.withColumn("label", F.col("label").cast("int")), max_examples).collect())
     silent = [r.label for r in known if not r.terms]

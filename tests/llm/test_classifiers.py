@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortframe.llm.quality import score_quality
-from cohortframe.llm.toxicity import BlockMaxIndex, score_toxicity
+from cohortframe.llm.toxicity import BlockMaxIndex, score_toxicity, telling_terms
 
 WORDS = [f"{a}{b}{c}" for a in "blmnprst" for b in "aeiou" for c in "lmnrst"]
 
@@ -44,6 +44,21 @@ def test_toxic_documents_score_high(spark, documents):
     assert 0 <= got[5000].score == got[5001].score < 0.2
 
 
+def test_rare_insults_beside_a_common_one(spark, documents):
+    # Made-up insults: one in nine of ten toxic documents, the other in the rest.
+    rows, labels = labelled(random.Random(4), lambda rng, w: w + ["zugwort" if rng.random() < 0.9 else "mekfluch"], 1200)
+    known = spark.createDataFrame([x for x in labels if x[0] % 5], "doc_id long, label int")
+    got = {r.doc_id: r.score for r in score_toxicity(documents(rows), known).collect()}
+    rare = [got[i] for i, text in rows if i % 5 == 0 and "mekfluch" in text]
+    assert rare and min(rare) > 0.5
+
+
+def test_copies_do_not_make_words_telling(spark):
+    rows = [("common insult" + str(i), 1) for i in range(40)] + [("common word" + str(i), 0) for i in range(80)] + [("common rareword", 1)] * 40
+    found = telling_terms(spark.createDataFrame([(t.replace("insult", "zugwort "), y) for t, y in rows], "text string, label int"), 25.0)
+    assert "zugwort" in found and "rareword" not in found
+
+
 def test_quality_of_held_out_documents(spark, documents):
     rows, labels = labelled(random.Random(3), lambda rng, w: [x.upper() + "!!" for x in w])
     known = spark.createDataFrame([(i, 1 - y) for i, y in labels if i % 3], "doc_id long, label int")
