@@ -10,7 +10,9 @@ from cohortframe.llm.exact import group_copies
 from cohortframe.llm.mixing import mix_sources
 from cohortframe.llm.packing import pack_documents
 from cohortframe.llm.passages import find_repeated_passages
+from cohortframe.llm.personal import find_personal_data
 from cohortframe.llm.quality import score_quality
+from cohortframe.llm.resampling import draw_documents
 from cohortframe.llm.rules import apply_quality_rules
 from cohortframe.llm.secrets import find_secrets
 from cohortframe.llm.simhash import group_near_copies
@@ -95,3 +97,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of 50 words or more that documents share."""
     return find_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts, and where they are."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    numbers = ("email", "ip", "card", "phone")
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    base = F.filter("items", lambda s: s["kind"].isin(*numbers))
+    return found.select(
+        "doc_id", *[F.size(F.filter("items", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in numbers],
+        F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("items", place), ",").alias("spans"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of the documents that are most like the benchmark's texts."""
+    return draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
