@@ -105,8 +105,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     numbers = ("email", "ip", "card", "phone")
     place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     base = F.filter("items", lambda s: s["kind"].isin(*numbers))
+    count = lambda kind: F.size(F.filter("items", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
-        "doc_id", *[F.size(F.filter("items", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in numbers],
+        "doc_id", *[count(k).alias(f"n_{k}") for k in numbers],
         F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("items", place), ",").alias("spans"))
 
