@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortframe.functions.names import display_to_name, qcol
 from cohortframe.operators.filters import select_cohort, select_participant
 from cohortframe.functions.parse import parse_participant_id
-from cohortframe.plans import audits, export, genomics, laboratory, linkage, release, sharing, summary, validation, variants, visits
+from cohortframe.plans import audits, export, genomics, histories, identity, laboratory, linkage, regions, release, search, sharing, summary, validation, variants, visits
 from cohortframe.plans.incremental import late_corrections, latest_receptor, superseded_results
 from cohortframe.plans.summary import COHORT, SummaryParams
 from cohortframe.session import new_run_folder
@@ -213,6 +213,38 @@ def sample_subtypes(spark: SparkSession, root: str) -> DataFrame:
     return laboratory.sample_subtypes(_tables(spark, root))
 
 
+def result_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every status that was known of each receptor result, and when."""
+    return histories.result_history(_tables(spark, root))
+
+
+def testing_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each participant's entries in episodes without a gap of more than 30 days."""
+    return histories.testing_episodes(_tables(spark, root))
+
+
+def time_to_receptor_loss(spark: SparkSession, root: str) -> DataFrame:
+    """The share of tumours still ER positive, by days since the first positive date."""
+    return histories.time_to_receptor_loss(_tables(spark, root))
+
+
+def participants_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """About how many participants were seen in the twelve months up to each month.
+
+    Stores the monthly summaries that answer any other span.
+    """
+    path = f"{new_run_folder(spark, 'participants_by_period')}/months"
+    histories.store_monthly_participants(_tables(spark, root), path)
+    return histories.participants_by_period(spark.read.parquet(path))
+
+
+def search_pathology_reports(spark: SparkSession, root: str, words: str = "invasive lobular carcinoma") -> DataFrame:
+    """The ten pathology reports that best match ``words``; stores the index that answers any search."""
+    path = f"{new_run_folder(spark, 'search_pathology_reports')}/index"
+    search.store_word_index(_tables(spark, root), path)
+    return search.search_documents(spark, path, words)
+
+
 # Variants -------------------------------------------------------------------------------------
 
 def pathogenic_variant_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -247,6 +279,26 @@ def approx_entry_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return variants.approx_entry_lag_quantiles(_tables(spark, root))
 
 
+def variants_inside_deletions(spark: SparkSession, root: str) -> DataFrame:
+    """Released point variants at positions that a deletion removes."""
+    return regions.variants_inside_deletions(_tables(spark, root))
+
+
+def recurrent_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The stretch of each gene that is altered in the most participants."""
+    return regions.recurrent_regions(_tables(spark, root))
+
+
+def likely_swapped_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Biopsy dates whose variants are more like another participant's."""
+    return identity.likely_swapped_samples(_tables(spark, root))
+
+
+def mistyped_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of ids one slip apart that share dates and results."""
+    return identity.mistyped_participants(_tables(spark, root))
+
+
 # Scans, decoding and audits ------------------------------------------------------------------
 
 def scan_copy_number_calls(spark: SparkSession, root: str) -> DataFrame:
