@@ -18,6 +18,7 @@ from cohortframe.operators.joins import align_outer, join_suffixed
 from cohortframe.operators.lookups import filter_lookup_label
 from cohortframe.operators.reshape import order_columns, sort_by_key
 from cohortframe.plans.clean import decoded_genes, decoded_markers
+from cohortframe.plans.linkage import link_libraries_specimens
 from cohortframe.plans.study_jobs import ALL, plain_names
 from cohortframe.plans.summary import (
     CNV_GENES, INDEX, MARKERS, marker_rows, pivot_copy_number, pivot_markers, pivot_mutations, subtype_per_visit, wide_visits,
@@ -99,16 +100,16 @@ def align_visit_tables(spark: SparkSession, root: str) -> DataFrame:
     return align_outer([markers, pivot_copy_number(tables, ALL), pivot_mutations(tables, ALL)], list(INDEX))
 
 
-def join_receptor_to_specimen_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Specimen rows joined to receptor results on collection date text and participant text.
+def join_receptor_to_libraries(spark: SparkSession, root: str) -> DataFrame:
+    """Libraries with their specimens, joined to the results of the library's participant on the collection date.
 
-    The participant key has the same name on both sides and is merged into one column; the
-    composite key compares stored text exactly.
+    The composite key compares stored text exactly. A specimen can belong to another participant
+    than its library; the library's counts.
     """
     tables = _tables(spark, root)
-    spec = tables.specimens.select("bems_id", "participant_id", "collection_date")
+    linked = link_libraries_specimens(tables)
     rec = decoded_markers(tables).select("participant_id", "visit_date", "Marker", "status")
-    return join_suffixed(spec, rec, ["collection_date", "participant_id"], ["visit_date", "participant_id"], "inner")
+    return join_suffixed(linked, rec, ["Collection_Date", "Participant_ID_x"], ["visit_date", "participant_id"], "inner")
 
 
 def sorted_visits(spark: SparkSession, root: str) -> DataFrame:

@@ -22,30 +22,32 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.names import display_to_name, qcol
 from cohortframe.operators.lookups import Lookup, decode_column, key_column_name
+from cohortframe.session import new_run_folder
 
-LAYOUT_SCHEMA = (
-    "columnModel array<struct<dataIndex:string, header:string, hidden:boolean>>, "
+ENVELOPE_SCHEMA = (
+    "rowCount bigint, columnModel array<struct<dataIndex:string, header:string, hidden:boolean>>, "
     "metaData struct<fields:array<struct<name:string, type:string, "
-    "lookup:struct<schema:string, queryName:string, keyColumn:string>>>>"
+    "lookup:struct<schema:string, queryName:string, keyColumn:string>>>>, rows array<map<string,variant>>"
 )
-ENVELOPE_SCHEMA = f"rowCount bigint, {LAYOUT_SCHEMA}, rows array<map<string,variant>>"
 
 # Lookup key columns that name the participant register rather than a label list.
 REGISTER_KEYS = ("ParticipantID",)
 
 
-def parse_envelopes(responses: DataFrame) -> DataFrame:
-    """One row per distinct response_id with the parsed envelope in column ``env``."""
-    unique = responses.dropDuplicates(["response_id"])
-    return unique.select("response_id", "schema_name", "query_name", "fetched_at", F.from_json("body", ENVELOPE_SCHEMA).alias("env"))
+def store_envelopes(responses: DataFrame) -> DataFrame:
+    """One row per distinct response_id with its column model, fields and records.
 
-
-def envelope_rows(envelopes: DataFrame) -> DataFrame:
-    """One row per returned record: response_id, row_index, the record map, the column model."""
-    return envelopes.select(
-        "response_id", "query_name", F.col("env.columnModel").alias("cm"), F.col("env.metaData.fields").alias("fields"),
-        F.posexplode(F.col("env.rows")).alias("row_index", "record"),
-    ).select("response_id", "query_name", "cm", "fields", F.col("row_index").cast("int").alias("row_index"), "record")
+    Bodies are parsed here and nowhere else: the result is written to the shared folder and read
+    back. Records are maps of the values' text.
+    """
+    spark = responses.sparkSession
+    envelope = F.from_json("body", ENVELOPE_SCHEMA)
+    parsed = responses.dropDuplicates(["response_id"]).select("response_id", envelope.alias("env")).select(
+        "response_id", F.col("env.columnModel").alias("cm"), F.col("env.metaData.fields").alias("fields"),
+        F.transform("env.rows", lambda r: F.transform_values(r, lambda _, v: v.cast("string"))).alias("records"))
+    path = f"{new_run_folder(spark, 'envelopes')}/parsed"
+    parsed.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _visible_index(header: str) -> Column:
@@ -54,47 +56,22 @@ def _visible_index(header: str) -> Column:
     return F.try_element_at(matches, F.lit(1))["dataIndex"]
 
 
-def response_layouts(responses: DataFrame) -> tuple[list[list], list[tuple[str, str, str, str]]]:
-    """The distinct column models, and the distinct (field, schema, list name, key column) of fields
-    with a lookup descriptor, from one pass over the bodies' metadata.
-
-    Responses of one query share a few layouts, which are made distinct before they are collected.
-    """
-    layout = F.from_json("body", LAYOUT_SCHEMA)
-    described = F.filter(layout["metaData"]["fields"], lambda f: f["lookup"].isNotNull())
-    rows = responses.select(layout["columnModel"].alias("cm"), described.alias("described")).distinct().collect()
-    found = {
-        (f["name"], f["lookup"]["schema"], f["lookup"]["queryName"], f["lookup"]["keyColumn"])
-        for r in rows for f in r["described"] or () if f["lookup"]["queryName"] and f["lookup"]["keyColumn"]
-    }
-    return [r["cm"] for r in rows if r["cm"] is not None], sorted(found, key=repr)
-
-
-def visible_headers(models: list[list]) -> list[str]:
-    """Visible headers in column-model order, across the given column models."""
-    ordered: list[str] = []
-    for cm in models:
-        for c in cm:
-            if not c["hidden"] and c["header"] not in ordered:
-                ordered.append(c["header"])
-    return ordered
-
-
-def header_fields(models: list[list]) -> dict[str, set[str]]:
-    """Header -> field names shown under it in some column model."""
-    out: dict[str, set[str]] = {}
-    for cm in models:
-        for c in cm:
-            if not c["hidden"]:
-                out.setdefault(c["header"], set()).add(c["dataIndex"])
-    return out
-
-
 def _own_lookup(field: Column) -> Column:
     """The lookup descriptor that a response itself gives for ``field``."""
     return F.try_element_at(F.filter(F.col("fields"), lambda f: f["name"] == field), F.lit(1))["lookup"]
 
 
+def shown_columns(envelopes: DataFrame) -> list:
+    """The distinct visible columns of all column models in order: header, field and lookup.
+
+    There are as many as the server's queries have columns, however many responses were saved.
+    """
+    visible = F.filter("cm", lambda c: ~F.coalesce(c["hidden"], F.lit(False)))
+    columns = envelopes.select("fields", F.posexplode(visible).alias("place", "column")).select(
+        "place", F.col("column.header").alias("header"), F.col("column.dataIndex").alias("field"), _own_lookup(F.col("column.dataIndex")).alias("lookup"))
+    return columns.groupBy("header", "field", "lookup").agg(F.min("place").alias("place")).orderBy("place", "header", "field", "lookup").collect()
+
+
 def ingest_responses(
     responses: DataFrame,
     query_name: str,
@@ -109,19 +86,17 @@ def ingest_responses(
     nothing is decoded.
     """
     saved = responses.where(F.col("query_name") == F.lit(query_name))
-    models, descriptors = response_layouts(saved)
+    envelopes = store_envelopes(saved)
+    shown = shown_columns(envelopes) if headers is None or resolve_list else []
     if headers is None:
-        headers = visible_headers(models)
-    shown = header_fields(models)
-    if resolve_list is None:
-        descriptors = []
-    rows = envelope_rows(parse_envelopes(saved))
+        headers = list(dict.fromkeys(c["header"] for c in shown))
+    rows = envelopes.select("response_id", "cm", "fields", F.posexplode("records").alias("row_index", "record"))
     cols = [F.col("response_id"), F.col("row_index")]
     field_of: dict[str, Column] = {}
     for h in headers:
         idx = _visible_index(h)
         field_of[h] = idx
-        cols.append(F.col("record")[idx].cast("string").alias(display_to_name(h)))
+        cols.append(F.col("record")[idx].alias(display_to_name(h)))
     # Field name behind each header (metadata only), to pick its lookup descriptor.
     table = rows.select(*cols, *[
         c for i, h in enumerate(headers)
@@ -129,8 +104,9 @@ def ingest_responses(
     ])
     for i, h in enumerate(headers):
         name = display_to_name(h)
-        for field, schema, list_name, key_column in descriptors:
-            if key_column in REGISTER_KEYS or field not in shown.get(h, set()):
+        described = [(c["field"], *c["lookup"]) for c in shown if c["header"] == h and c["lookup"]] if resolve_list else []
+        for field, schema, list_name, key_column in described:
+            if not list_name or not key_column or key_column in REGISTER_KEYS:
                 continue
             lookup = Lookup(resolve_list(schema, list_name), key_column_name(key_column))
             table = decode_column(
