@@ -1,4 +1,4 @@
-"""Keep-last deduplication and related row-order operators.
+"""Keep-last deduplication and distinct rows.
 
 "Last" needs an explicit ordering column in a distributed table (arrival order is not a
 property of a partitioned scan). The stored tables carry ``row_ord``, a unique arrival
@@ -30,18 +30,6 @@ def dedup_keep_last(df: DataFrame, keys: Sequence[str], order_by: str = "row_ord
     )
 
 
-def superseded_rows(df: DataFrame, keys: Sequence[str], order_by: str = "row_ord") -> DataFrame:
-    """Every row that is not its key's last row, with the last row's order value attached.
-
-    Adds ``_kept_order``: the greatest ``order_by`` of the row's key.
-    """
-    w = Window.partitionBy(*[qcol(k) for k in keys])
-    return (
-        df.withColumn("_kept_order", F.max(qcol(order_by)).over(w))
-        .where(qcol(order_by) != F.col("_kept_order"))
-    )
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove rows that repeat in every column; NULLs compare equal."""
     return df.distinct()

@@ -35,7 +35,7 @@ def filter_predicate(df: DataFrame, flt: Filter) -> Column:
     if op == "lt":
         return c < F.lit(value).cast(dtype)
     if op == "in":
-        values = value.split(";") if isinstance(value, str) else list(value)
+        values = [value] if isinstance(value, str) else list(value)
         return c.isin([F.lit(v).cast(dtype) for v in values])
     raise ValueError(f"unsupported filter operator {op!r}; expected one of {OPERATORS}")
 

@@ -100,10 +100,11 @@ def copy_number_long(
     id_range: tuple[int, int] | None = None,
     reported_only: bool = True,
     source: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Participant_ID, Date, Gene, Copy_Number_Result, Copy_Number, Reported, row_ord."""
+    """Participant_ID, Date, Gene, Copy_Number_Result, Copy_Number, Reported, row_ord and ``keep``."""
     df = (source if source is not None else tables.copy_number_calls).select(
-        "row_ord", "participant_id", "collection_date", "gene_id", "copy_number_result", "copy_number", "reported"
+        "row_ord", "participant_id", "collection_date", "gene_id", "copy_number_result", "copy_number", "reported", *keep
     )
     if reported_only:
         df = df.where(F.col("reported"))
@@ -119,6 +120,7 @@ def copy_number_long(
         F.col("copy_number").alias("Copy_Number"),
         F.col("reported").alias("Reported"),
         "row_ord",
+        *keep,
     )
 
 
@@ -132,14 +134,16 @@ def variants_long(
     reported_only: bool = True,
     source: DataFrame | None = None,
     extra: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Parseable sequence variant calls with typed keys and display-header names.
 
-    With ``extra`` the protein change and allele fraction are kept too.
+    With ``extra`` the protein change and allele fraction are kept too, and so are the stored
+    fields in ``keep``.
     """
     cols = [
         "row_ord", "participant_id", "collection_date", "gene_id", "position_start", "position_end",
-        "reference_base", "variant_base", "variant_type", "protein_variant_type", "result_type", "reported",
+        "reference_base", "variant_base", "variant_type", "protein_variant_type", "result_type", "reported", *keep,
     ]
     if extra:
         cols += ["protein_change", "allele_fraction"]
@@ -163,4 +167,4 @@ def variants_long(
     ]
     if extra:
         out += [F.col("protein_change").alias("Protein_Change"), F.col("allele_fraction").alias("Allele_Fraction")]
-    return df.select(*out, "row_ord")
+    return df.select(*out, "row_ord", *keep)

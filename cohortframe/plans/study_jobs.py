@@ -9,27 +9,27 @@ checkpoint folder, and returns the job's result as a DataFrame with plain column
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.functions.names import display_to_name, qcol
-from cohortframe.operators.filters import select_cohort, select_participant
-from cohortframe.functions.parse import parse_participant_id
-from cohortframe.plans import audits, export, genomics, histories, identity, laboratory, linkage, regions, release, search, sharing, summary, validation, variants, visits
+from cohortframe.operators.filters import Filter, select_cohort, select_participant
+from cohortframe.plans import audits, export, genomics, histories, identity, laboratory, linkage, recruitment, regions, release, search, sharing, summary, validation, variants, visits
 from cohortframe.plans.incremental import late_corrections, latest_receptor, superseded_results
 from cohortframe.plans.summary import COHORT, SummaryParams
 from cohortframe.session import new_run_folder
 from cohortframe.sources import responses
 from cohortframe.sources.delimited import read_delimited, write_delimited
-from cohortframe.sources.tables import StudyTables, scan_decoded, scan_documents, scan_lookup, scan_table, show_decoded
+from cohortframe.sources.tables import StudyTables, scan_by_label, scan_decoded, scan_documents, scan_lookup, scan_table
 from cohortframe.streaming.ingest import QUERY_HEADERS
 
 ALL = SummaryParams(id_range=None)
 
 # Default filters of the stored-table scan and of the document scan.
 SCAN_TABLE_FILTERS = [("reported", "eq", True), ("gene_id", "in", [1, 2, 3])]
-SCAN_LABEL_FILTERS = [("reported", "eq", True), ("gene_id/display_name", "in", ["ERBB2", "CCND1", "CDKN2A"])]
+SCAN_LABEL_FILTERS = [("participant_id", "gte", 100), ("participant_id", "lt", 200), ("reported", "eq", True), ("gene_id/display_name", "in", ["ERBB2", "CCND1", "CDKN2A"])]
 SCAN_DOCUMENT_FILTERS = [("doc_type", "eq", "Pathology Report")]
 
 
@@ -169,6 +169,16 @@ def genomic_only_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits.genomic_only_visits(visits.summary_for(_tables(spark, root)))
 
 
+def trial_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Who qualifies for which open trial, by the latest known results."""
+    return recruitment.trial_screening(visits.summary_for(_tables(spark, root)))
+
+
+def cohort_feasibility_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Participants by subtype, altered gene and specimen site, with all subtotals."""
+    return recruitment.cohort_feasibility_counts(_tables(spark, root))
+
+
 # Follow-up, coverage and latest entries -------------------------------------------------------
 
 def participant_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -309,13 +319,11 @@ def scan_decoded_variants(spark: SparkSession, root: str) -> DataFrame:
     return plain_names(scan_decoded(_tables(spark, root), "sequence_variants"))
 
 
-def scan_genes_by_label(spark: SparkSession, root: str, id_range: tuple[int, int] = (100, 200)) -> DataFrame:
-    """Released copy-number calls of the summary's genes for a range of participants."""
-    tables = _tables(spark, root)
-    rows = scan_table(tables, "copy_number_calls", SCAN_LABEL_FILTERS)
-    participant = parse_participant_id("participant_id")
-    rows = rows.where((participant >= id_range[0]) & (participant < id_range[1]))
-    return plain_names(show_decoded(tables, "copy_number_calls", rows))
+def scan_genes_by_label(
+    spark: SparkSession, root: str, table: str = "copy_number_calls", filters: Sequence[Filter] = SCAN_LABEL_FILTERS
+) -> DataFrame:
+    """By default the released copy-number calls of the summary's genes for participants 100 to 199."""
+    return plain_names(scan_by_label(_tables(spark, root), table, filters))
 
 
 def scan_lookup_lists(spark: SparkSession, root: str) -> DataFrame:

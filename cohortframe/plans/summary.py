@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 from cohortframe.functions.classify import lacks_subtype_info, receptor_group, subtype
 from cohortframe.functions.names import display_to_name, qcol
@@ -29,6 +30,7 @@ from cohortframe.operators.filters import select_cohort, select_participant
 from cohortframe.operators.reshape import PivotBlock, any_not_null, drop_empty_columns, pivot_last
 from cohortframe.plans.clean import copy_number_long, receptor_long, variants_long
 from cohortframe.sources.delimited import write_delimited
+from cohortframe.sources.schemas import HEADERS, LOOKUP_FIELDS, SCHEMAS
 from cohortframe.sources.tables import StudyTables
 
 INDEX = ("Participant_ID", "Date")
@@ -37,10 +39,11 @@ INDEX = ("Participant_ID", "Date")
 MARKERS = ("ER", "PR", "HER2", "Ki-67", "PD-L1", "AR")
 CNV_GENES = ("ERBB2", "CCND1", "CDKN2A")
 MUTATION_GENES = ("BRCA1", "BRCA2", "PIK3CA", "TP53")
+MARKER_VALUES = ("Status",)
 CNV_VALUES = ("Copy Number Result",)
 MUTATION_VALUES = ("Variant Type", "Protein Variant Type", "Result Type")
-# Types of the value columns that are not text.
-VALUE_TYPES = {"Copy Number": "double", "Allele Fraction": "double"}
+# The table behind each block of columns.
+BLOCK_TABLES = {"ihc": "receptor_results", "cnv": "copy_number_calls", "mut": "sequence_variants"}
 COHORT = (132, 133, 135, 136, 137, 147)
 
 
@@ -54,7 +57,8 @@ class SummaryParams:
     ``missing_tokens`` (None: off) turns those statuses into NULL before keep-last.
     ``drop_empty_columns`` drops marker, gene and attribute columns that are NULL in every
     row, at the cost of one extra job; by default the schema is fixed by the key lists.
-    ``cnv_values`` and ``mutation_values`` name the value columns shown per gene, by header.
+    ``marker_values``, ``cnv_values`` and ``mutation_values`` name the value columns shown per marker
+    or gene: any display headers of the table but those of the participant and date.
     """
 
     id_range: tuple[int, int] | None = (100, 200)
@@ -71,33 +75,42 @@ class SummaryParams:
     cohort_name: str = "Cohort"
     participant: int = 0
     drop_empty_columns: bool = False
+    marker_values: Sequence[str] = MARKER_VALUES
     cnv_values: Sequence[str] = CNV_VALUES
     mutation_values: Sequence[str] = MUTATION_VALUES
 
     def value_headers(self) -> dict[str, tuple[str, ...]]:
         """The display headers of each block's value columns."""
-        return {"ihc": ("Status",), "cnv": tuple(self.cnv_values), "mut": tuple(self.mutation_values)}
+        return {"ihc": tuple(self.marker_values), "cnv": tuple(self.cnv_values), "mut": tuple(self.mutation_values)}
 
 
 _LONG_KEY = ("kind", "Participant_ID", "Date", "item", "k_start", "k_end", "k_ref", "k_alt")
 
 
-def _null(dtype: str):
+def _null(dtype):
     return F.lit(None).cast(dtype)
 
 
+def value_type(block: str, header: str) -> DataType:
+    """The type of a block's display column; codes are shown as their labels."""
+    table = BLOCK_TABLES[block]
+    field = {h: f for f, h in HEADERS[table].items()}.get(header)
+    if field is None or header in ("Participant ID", "Date", "Collection Date"):
+        raise ValueError(f"{table} has no value column {header!r}")
+    return StringType() if field in [f for f, *_ in LOOKUP_FIELDS[table]] else SCHEMAS[table][field].dataType
+
+
 def _long_rows(df: DataFrame, kind: str, item: str, params: SummaryParams, variant: Sequence[str] | None = None) -> DataFrame:
     """``df`` in the layout that all blocks share: keys, row_ord and each block's value columns."""
     types = {"k_start": "bigint", "k_end": "bigint", "k_ref": "string", "k_alt": "string"}
     keys = [F.col(c).alias(k) for c, k in zip(variant, types)] if variant else [_null(t).alias(k) for k, t in types.items()]
     values = []
     for block, headers in params.value_headers().items():
-        for header in headers:
-            name = display_to_name(header)
-            value = F.col(name) if block == kind else _null(VALUE_TYPES.get(header, "string"))
-            if VALUE_TYPES.get(header) == "double":
-                value = F.nanvl(value, _null("double"))
-            values.append(value.alias(f"{block}_{name}"))
+        # The subtype needs every status, shown or not.
+        for header in dict.fromkeys([*headers, *(MARKER_VALUES if block == "ihc" else ())]):
+            name, dtype = display_to_name(header), value_type(block, header)
+            value = F.col(name) if block == kind else _null(dtype)
+            values.append((F.nanvl(value, _null(dtype)) if dtype == DoubleType() else value).alias(f"{block}_{name}"))
     return df.select(F.lit(kind).alias("kind"), *INDEX, F.col(item).alias("item"), *keys, "row_ord", *values)
 
 
@@ -105,21 +118,21 @@ def marker_rows(tables: StudyTables, params: SummaryParams, source: DataFrame |
     """Receptor results in the common long layout (kind 'ihc')."""
     df = receptor_long(
         tables, params.markers, params.id_range, True, params.positive, params.negative,
-        params.missing_tokens, source=source,
+        params.missing_tokens, source=source, keep=("lab_comment", "modified"),
     )
     return _long_rows(df, "ihc", "Marker", params)
 
 
 def copy_number_rows(tables: StudyTables, params: SummaryParams, source: DataFrame | None = None) -> DataFrame:
     """Copy-number calls in the common long layout (kind 'cnv')."""
-    df = copy_number_long(tables, params.cnv_genes, params.id_range, params.cnv_reported_only, source=source)
+    df = copy_number_long(tables, params.cnv_genes, params.id_range, params.cnv_reported_only, source=source, keep=("modified",))
     return _long_rows(df, "cnv", "Gene", params)
 
 
 def mutation_rows(tables: StudyTables, params: SummaryParams, source: DataFrame | None = None) -> DataFrame:
     """Sequence variant calls in the common long layout (kind 'mut')."""
     df = variants_long(
-        tables, params.mutation_genes, params.id_range, params.mutation_reported_only, source=source, extra=True
+        tables, params.mutation_genes, params.id_range, params.mutation_reported_only, source=source, extra=True, keep=("modified",)
     )
     return _long_rows(df, "mut", "Gene", params, ("Position_Start", "Position_End", "Reference_Base", "Variant_Base"))
 
@@ -135,14 +148,6 @@ def _block(params: SummaryParams, kind: str) -> PivotBlock:
     return PivotBlock("item", items, values, only_when=F.col("kind") == kind)
 
 
-def _subtype_inputs(marker_cells: Sequence[str], params: SummaryParams):
-    cols = []
-    for m in params.subtype_markers:
-        name = display_to_name(m)
-        cols.append(qcol(name) if name in marker_cells else _null("string"))
-    return cols
-
-
 def wide_visits(
     long: DataFrame,
     params: SummaryParams,
@@ -152,14 +157,21 @@ def wide_visits(
     """Keep-last then pivot the long rows into one row per visit with any non-null cell."""
     cells_by_block = {b: _block(params, b).cells() for b in blocks}
     cells = [c for b in blocks for c in cells_by_block[b]]
-    wide = pivot_last(kept_rows(long), INDEX, cells, "row_ord")
+    # Where the statuses aren't shown under the markers' own names, the subtype has cells to itself.
+    status = {m: display_to_name(m) for m in params.markers}
+    unshown = []
+    if "ihc" in blocks and with_subtype and tuple(params.marker_values) != MARKER_VALUES:
+        status = {m: f"_{name}" for m, name in status.items()}
+        unshown = PivotBlock("item", params.markers, [("ihc_Status", "Status")], F.col("kind") == "ihc", names=status).cells()
+    wide = pivot_last(kept_rows(long), INDEX, [*cells, *unshown], "row_ord")
+    if unshown:
+        wide = wide.where(any_not_null([c.name for c in cells]))
     order: list = [F.col(k) for k in INDEX]
     for b in blocks:
         order += [qcol(c.name) for c in cells_by_block[b]]
         if b == "ihc" and with_subtype:
-            marker_cells = [c.name for c in cells_by_block["ihc"]]
-            er, pr, her2 = _subtype_inputs(marker_cells, params)
-            order.append(F.when(any_not_null(marker_cells), subtype(er, pr, her2)).alias("Subtype"))
+            er, pr, her2 = [qcol(status[m]) if m in status else _null("string") for m in params.subtype_markers]
+            order.append(F.when(any_not_null(list(status.values())), subtype(er, pr, her2)).alias("Subtype"))
     return wide.select(*order)
 
 
@@ -263,8 +275,9 @@ def run_patient_summary(
         name = f"{params.participant}_summary"
         rows = select_participant(stored.orderBy(*INDEX), "Participant_ID", params.participant)
         reports[name] = write_delimited(rows, f"{out_dir}/{name}", fmt)
-    er, pr, her2 = [display_to_name(m) for m in params.subtype_markers]
-    diag_src = stored.where(F.col("Subtype").isNotNull())
+    er, pr, her2 = [display_to_name(m if len(params.marker_values) == 1 else f"{m} Status") for m in params.subtype_markers]
+    # Without statuses in the summary, no visit is listed as lacking them.
+    diag_src = stored.where(F.col("Subtype").isNotNull() & F.lit("Status" in params.marker_values))
     for c in (er, pr, her2):
         if c not in stored.columns:
             diag_src = diag_src.withColumn(c, _null("string"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.functions.names import qcol
+from cohortframe.functions.parse import parse_participant_id
 from cohortframe.operators.filters import Filter, apply_filters
 from cohortframe.operators.lookups import Lookup, decode_lookups
 from cohortframe.sources.schemas import HEADERS, HIDDEN, LOOKUP_FIELDS, SCHEMAS
@@ -125,6 +126,19 @@ def scan_decoded(
     return show_decoded(tables, name, scan_table(tables, name, filters), headers, keep)
 
 
+def scan_by_label(tables: StudyTables, name: str, filters: Iterable[Filter]) -> DataFrame:
+    """``scan_decoded`` with filters on labels and stored fields in which ids compare as numbers.
+
+    An id text that holds no number satisfies no filter.
+    """
+    stored = [f for f in filters if f[0] != "participant_id"]
+    by_id = [("_id", op, value) for column, op, value in filters if column == "participant_id"]
+    rows = scan_table(tables, name, stored)
+    if by_id:
+        rows = apply_filters(rows.withColumn("_id", parse_participant_id("participant_id")), by_id).drop("_id")
+    return show_decoded(tables, name, rows)
+
+
 def show_decoded(
     tables: StudyTables,
     name: str,

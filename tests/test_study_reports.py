@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.plans import genomics, laboratory, release, summary
 from cohortframe.sources.schemas import SCHEMAS
-from cohortframe.sources.tables import StudyTables, scan_table
+from cohortframe.sources.tables import StudyTables, scan_by_label, scan_table
 from tests.helpers import GENE_CODES, MARKER_CODES, norm, stored, ts
 
 D1, D2, D3 = "2020/01/01", "2020-02-01", "2020/03/01 10:00:00"
@@ -150,6 +150,24 @@ def test_summary_shows_the_chosen_value_columns(tables):
     assert (row["ERBB2_Copy_Number"], row["ERBB2_Copy_Number_Result"], row["BRCA1"], row["Subtype"]) == (2.0, None, "p5", "Triple Negative")
 
 
+def test_subtype_does_not_depend_on_the_marker_columns_shown(tables):
+    usual = summary.patient_summary(tables, summary.SummaryParams(id_range=None))
+    for shown in (("Lab Comment", "Modified"), ("Status", "Modified")):
+        rows = summary.patient_summary(tables, summary.SummaryParams(id_range=None, marker_values=shown, cnv_values=("Modified", "Gene")))
+        assert got(rows.where("Subtype IS NOT NULL"), "Participant_ID", "Date", "Subtype") == got(usual.where("Subtype IS NOT NULL"), "Participant_ID", "Date", "Subtype")
+        assert dict(rows.dtypes)["ER_Modified"] == "timestamp" and not [c for c in rows.columns if c.startswith("_")]
+        assert rows.where("Date = '2020-01-01' AND Participant_ID = 101").first()["ERBB2_Gene"] == "ERBB2"
+    with pytest.raises(ValueError):
+        summary.patient_summary(tables, summary.SummaryParams(marker_values=("Participant ID",)))
+
+
+def test_ids_compare_as_numbers_beside_label_filters(tables):
+    filters = [("participant_id", "lt", 300), ("gene_id/display_name", "in", ["ERBB2", "CCND1"]), ("participant_id", "gte", 20)]
+    rows = scan_by_label(tables, "copy_number_calls", filters)
+    assert got(rows, "Gene", "Copy Number Result") == [("ERBB2", "Gain"), ("ERBB2", "Loss"), ("ERBB2", None)]
+    assert scan_by_label(tables, "receptor_results", [("marker_id/display_name", "eq", "ER"), ("participant_id", "eq", 101)]).count() == 3
+
+
 def test_label_filters_mix_with_stored_fields(tables):
     rows = scan_table(tables, "copy_number_calls", [("gene_id/display_name", "in", ["ERBB2", "77"]), ("reported", "eq", True)])
     assert got(rows, "row_ord") == [(1,), (2,)]
