@@ -24,6 +24,7 @@ from cohortframe.llm.labels import sample_labelled
 WIDTH = 5
 HALF_CHUNK = 256  # chunks are two halves long and start at every half
 BYTES_AT_ONCE = 64 * HALF_CHUNK
+CHUNKS_AT_ONCE = 128
 
 
 @dataclass
@@ -41,6 +42,15 @@ class Network:
             out += self.filters[k][data[..., k : k + n]]
         return out
 
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in each chunk each filter responds most, and how much; a few chunks at a time."""
+        places, values = [], []
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            found = self.responses(chunks[at : at + CHUNKS_AT_ONCE])
+            places.append(found.argmax(axis=1))
+            values.append(np.take_along_axis(found, places[-1][:, None], 1)[:, 0])
+        return np.concatenate(places), np.concatenate(values)
+
     def score(self, text: bytes) -> float:
         """Probability of label 1. Texts shorter than a filter are filled up with zero bytes."""
         data = np.frombuffer(text.ljust(WIDTH, b"\0"), np.uint8)
@@ -54,22 +64,20 @@ class Network:
         return float(1 / (1 + np.exp(-np.clip(pooled @ self.output + self.output_bias, -30, 30))))
 
 
-def chunks_of(text: bytes, most: int) -> np.ndarray:
-    """At most ``most`` chunks spread evenly over the text, as rows of bytes."""
+def chunks_of(text: bytes) -> np.ndarray:
+    """All chunks of a text as rows of bytes."""
     size = 2 * HALF_CHUNK + WIDTH - 1
-    starts = range(0, max(1, len(text) - HALF_CHUNK), HALF_CHUNK)
-    chosen = sorted({starts[i] for i in np.linspace(0, len(starts) - 1, most).astype(int)})
-    # Short chunks repeat their last places, which changes no maximum.
-    return np.stack([np.resize(np.frombuffer(text[s : s + size].ljust(WIDTH, b"\0"), np.uint8), size) if len(text) - s < size
-                     else np.frombuffer(text[s : s + size], np.uint8) for s in starts if s in chosen])
+    data = np.frombuffer(text.ljust(WIDTH, b"\0"), np.uint8)
+    # A short last chunk repeats its last places, which changes no maximum.
+    return np.stack([data[s : s + size] if len(data) - s >= size else np.resize(data[s:], size) for s in range(0, max(1, len(text) - HALF_CHUNK), HALF_CHUNK)])
 
 
-def fit(texts: list[bytes], labels: np.ndarray, filters: int = 16, epochs: int = 8, chunks: int = 4, seed: int = 1) -> Network:
-    """A network fitted by Adam to the log loss. ``chunks`` bounds what one long text adds."""
+def fit(texts: list[bytes], labels: np.ndarray, filters: int = 16, epochs: int = 8, seed: int = 1) -> Network:
+    """A network fitted by Adam to the log loss, from whole texts."""
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.1, (WIDTH, 256, filters)).astype(np.float32), np.zeros(filters, np.float32),
                   rng.normal(0, 0.3, filters).astype(np.float32), 0.0)
-    data = [chunks_of(t, chunks) for t in texts]
+    data = [chunks_of(t) for t in texts]
     names = ("filters", "bias", "output", "output_bias")
     moments = {n: [np.zeros_like(getattr(net, n), np.float32), np.zeros_like(getattr(net, n), np.float32)] for n in names}
     step = 0
@@ -79,9 +87,8 @@ def fit(texts: list[bytes], labels: np.ndarray, filters: int = 16, epochs: int =
             if not len(batch):
                 continue
             x, doc = np.concatenate([data[i] for i in batch]), np.repeat(np.arange(len(batch)), [len(data[i]) for i in batch])
-            found = net.responses(x)
-            place = found.argmax(axis=1)
-            pooled = np.maximum(np.take_along_axis(found, place[:, None], 1)[:, 0] + net.bias, 0)
+            place, strongest = net.strongest(x)
+            pooled = np.maximum(strongest + net.bias, 0)
             share = 1 / np.bincount(doc)
             mean = np.stack([np.bincount(doc, pooled[:, f]) for f in range(filters)], 1) * share[:, None]
             error = (1 / (1 + np.exp(-np.clip(mean @ net.output + net.output_bias, -30, 30))) - labels[batch]) / len(batch)
@@ -99,16 +106,15 @@ def fit(texts: list[bytes], labels: np.ndarray, filters: int = 16, epochs: int =
     return net
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 3000, max_example_bytes: int = 20_000, text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 3000, text: str = "text") -> DataFrame:
     """``doc_id`` and ``score``, the probability that the label is 1, for every row of ``docs``.
 
-    ``labels`` holds (doc_id, label). The network learns from at most ``max_examples`` of them, and
-    from the first ``max_example_bytes`` of each; scoring reads whole texts. Null texts count
+    ``labels`` holds (doc_id, label). The network learns from the whole texts of at most
+    ``max_examples`` of them, which the driver holds; scoring reads whole texts too. Null texts count
     as empty. Without any labels every score is close to a half.
     """
     data = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
-    examples = sample_labelled(data, labels, max_examples).select("doc_id", F.substring("data", 1, max_example_bytes).alias("data"), "label")
-    rows = sorted(examples.collect())  # bounded by both parameters
+    rows = sorted(sample_labelled(data, labels, max_examples).select("doc_id", "data", "label").collect())
     net = fit([bytes(r.data) for r in rows], np.array([r.label for r in rows], np.float64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

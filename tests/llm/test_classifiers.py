@@ -1,26 +1,33 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortframe.llm.quality import score_quality
-from cohortframe.llm.toxicity import BlockMaxIndex, score_toxicity, telling_terms
+from cohortframe.llm.toxicity import PRIOR_WEIGHT, Examples, score_toxicity, telling_terms, unit_vector
 
 WORDS = [f"{a}{b}{c}" for a in "blmnprst" for b in "aeiou" for c in "lmnrst"]
 
 
-def test_index_finds_the_highest_cosines():
+def test_votes_match_brute_force():
     rng = random.Random(1)
-    def vector():
-        v = {t: rng.random() for t in rng.sample(range(30), rng.randint(1, 5))}
-        n = sum(w * w for w in v.values()) ** 0.5
-        return {t: w / n for t, w in v.items()}
-    examples = [vector() for _ in range(700)]
-    index = BlockMaxIndex(examples)
-    for q in [vector() for _ in range(100)] + [{99: 1.0}, {}]:
-        want = sorted((sum(w * e.get(t, 0) for t, w in q.items()) for e in examples), reverse=True)[:7]
-        got = index.search(q, 7)
-        assert [s for s, _ in got] == pytest.approx([s for s in want if s > 0])
+    idf = np.array([1 + rng.random() for _ in range(12)])
+    rows = []
+    for i in range(900):
+        terms = sorted(rng.sample(range(12), rng.choice([0, 1, 1, 2, 3])))
+        rows.append((i, rng.randrange(2), terms, [rng.choice([1, 1, 2]) for _ in terms]))
+    for neighbours in (1, 5, 40):
+        examples = Examples(rows, idf, neighbours)
+        for doc_id, _, terms, counts in rows[:60] + [(None, 0, [3, 7], [1, 4]), (5000, 0, [], [])]:
+            query = unit_vector(terms, counts, idf)
+            cosines = sorted(((round(sum(w * query.get(t, 0) for t, w in unit_vector(*v, idf).items()), 12), label, i) for i, label, *v in rows), reverse=True)
+            last = cosines[neighbours][0]  # one more than asked for, with all that are as near
+            near = [c for c in cosines if c[0] >= last and c[0] > 0 and c[2] != doc_id]
+            weight = PRIOR_WEIGHT + sum(c for c, _, _ in near)
+            score, evidence = examples.vote(doc_id, terms, counts)
+            assert score == pytest.approx((PRIOR_WEIGHT * examples.prior + sum(c * label for c, label, _ in near)) / weight)
+            assert len(evidence) == min(neighbours, len(near)) and set(evidence) <= {i for _, _, i in near}
 
 
 def labelled(rng, mark, n=900):
@@ -68,6 +75,16 @@ def test_quality_of_held_out_documents(spark, documents):
     assert all(0 <= s <= 1 for s in got.values()) and got[5000] == got[5001]
 
 
+def test_quality_of_texts_that_turn_bad_late(spark, documents):
+    # Made up: the last part of a bad text is junk, after 30,000 good characters.
+    rng = random.Random(6)
+    prose = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    rows = [(i, prose(8000) + (" " + "#%$*" * 700 if i % 2 else prose(700))) for i in range(240)]
+    known = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows if i % 3], "doc_id long, label int")
+    got = {r.doc_id: r.score for r in score_quality(documents(rows), known).collect()}
+    assert sum((got[i] >= 0.5) == (i % 2 == 0) for i in range(0, 240, 3)) >= 78
+
+
 def test_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], "doc_id long, label int")
     for score in (score_quality, score_toxicity):
