@@ -110,14 +110,17 @@ def write_mix(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     taken in part has its first words, white space between them unchanged. Rows that share a
     ``doc_id`` get the same share."""
     taken = mix_sources(docs, plan).groupBy(F.col("doc_id").alias("id")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    rows = docs.join(taken.where("taken > 0"), F.col("doc_id") == F.col("id")).withColumn(
+    # The table's own columns travel in one, so that their names don't matter.
+    read = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("own_id"), "text")
+    rows = read.join(taken.where("taken > 0"), F.col("own_id").eqNullSafe(F.col("id"))).withColumn(
         "left", F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))),
                                       lambda i: F.least(F.col("size"), F.col("taken") - i * F.col("size")))))
     # Every piece but a leading run of white space is a word with the white space after it.
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     first = F.col("left") + F.col("text").rlike("^" + WHITE_SPACE_RUN).cast("int")
     cut = F.when(F.col("left") < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), first.cast("int")), "")).otherwise(F.col("text"))
-    out = rows.withColumn("text", cut)
+    out = rows.select("row", cut.alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -41,7 +41,8 @@ class Encoder:
     can be encoded word by word, and words seen before are looked up.
     """
 
-    MOST_WORDS = 400_000
+    MOST_BYTES = 64_000_000  # of words and ids that are kept
+    SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
     INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
     def __init__(self, path: str):
@@ -49,20 +50,25 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def whole(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if self.SPECIAL in text:
+            return np.array([self.SPECIAL_ID], "<u4").tobytes().join(map(self.encode, text.split(self.SPECIAL)))
         if self.INNER_SPACE.search(text):
             return self.whole(text)
         first, *words = text.split(" ")
         known = self.known
         for word in {*words}.difference(known):
             known[word] = self.whole(" " + word)
+            self.held += len(word) + len(known[word])
         out = self.whole(first) + b"".join(map(known.__getitem__, words))
-        if len(known) > self.MOST_WORDS:
+        if self.held > self.MOST_BYTES:
             known.clear()
+            self.held = 0
         return out
 
 

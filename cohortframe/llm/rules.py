@@ -147,8 +147,9 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that pass the rules."""
+    """The rows of ``docs`` that pass the rules, with all their columns whatever their names."""
+    read = docs.select(F.struct(*docs.columns).alias("row"), "text", *(["lang"] if "lang" in docs.columns else []))
     # The optimizer moves a plain filter below the steps that compute the verdict and repeats them
     # there. A filter that also needs a running number stays above them.
-    checked = apply_quality_rules(docs, rules).withColumn("_row", F.monotonically_increasing_id())
-    return checked.where("quality.kept AND _row >= 0").select(*docs.columns)
+    checked = apply_quality_rules(read, rules).withColumn("_row", F.monotonically_increasing_id())
+    return checked.where("quality.kept AND _row >= 0").select("row.*")

@@ -112,7 +112,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, text: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long), ``component_id`` for every row.
+    """``doc_id``, ``text_key`` (hash of the text), ``fingerprint`` (long), ``component_id`` for every row.
 
     ``component_id`` is the smallest ``doc_id`` that links reach. Documents without words, null
     texts included, have fingerprint 0 and are linked like any other. Repeated rows get equal
@@ -121,13 +121,13 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py() or b"", shingle_words) for x in batch.column(1)]
-            yield pa.record_batch({"doc_id": batch.column(0), "fingerprint": pa.array(prints, pa.int64())})
+            yield pa.record_batch({"doc_id": batch.column(0), "text_key": batch.column(2), "fingerprint": pa.array(prints, pa.int64())})
 
-    read = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("binary").alias("data"))
-    prints = stored(read.mapInArrow(marked, "doc_id long, fingerprint long"), "fingerprints")
+    read = docs.select(F.col("doc_id").cast("long"), F.col(text).cast("binary").alias("data"), F.xxhash64(text).alias("text_key"))
+    prints = stored(read.mapInArrow(marked, "doc_id long, text_key long, fingerprint long"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = distinct.join(link_fingerprints(distinct, max_bits), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     first = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = stored(groups.join(first, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(members, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")

@@ -25,18 +25,25 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, the one with the largest id; repeated rows become one."""
     kept = group_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.sha2(lower_ascii(F.col("text")), 256) == F.col("kept_text"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.sha2(lower_ascii(docs["text"]), 256) == kept["kept_text"])
     left = docs.join(kept, same, "left_semi")
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return left
-    return left.withColumn("_text", lower_ascii(F.col("text"))).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    rows = left.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), lower_ascii(F.col("text")).alias("same_text"))
+    return rows.dropDuplicates(["id", "same_text"]).select("row.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Documents are told apart by id and text, so one that shares its id with a near copy stays. So do
+    all documents of a group in which none has an id.
+    """
     groups = group_near_copies(docs, shingle_words=3, max_bits=2)
-    removed = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(removed, "doc_id", "left_anti").select(*docs.columns)
+    removed = groups.where("component_id IS NOT NULL AND (doc_id IS NULL OR doc_id > component_id)").select(
+        F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_text")).distinct()
+    same = docs["doc_id"].eqNullSafe(removed["removed_id"]) & (F.xxhash64(docs["text"]) == removed["removed_text"])
+    return docs.join(removed, same, "left_anti")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

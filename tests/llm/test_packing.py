@@ -8,9 +8,8 @@ from cohortframe.llm.packing import Encoder, pack_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "a", "Hello world's end", "two  spaces", "three   spaces", " lead", "trail ", "trail  ", "a\n b", "a \n b", "a\n \n b",
-         "  x  ", "tab\t x", "é漢字 🙂 1234", "<|endoftext|> ### x", "a\x1c b\x1d", "x " * 9000, "long" * 4000]
+         "  x  ", "tab\t x", "é漢字 🙂 1234", "<|endoftext|> ### x", "a\n <|endoftext|><|endoftext|> b<|endoftext|>", "a\x1c b\x1d", "x " * 9000, "long" * 4000]
 TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-TOKENIZER.encode_special_tokens = True
 
 
 def expected(text):
