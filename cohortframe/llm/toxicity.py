@@ -157,11 +157,12 @@ def telling_terms(examples: DataFrame, least_association: float) -> list[str]:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_association: float = 15.0, neighbours: int = 31
+    docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, least_association: float = 15.0, neighbours: int = 31
 ) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) for every row.
 
-    ``labels`` holds (doc_id, label 0 or 1); at most ``max_examples`` of them serve as examples. A
+    ``labels`` holds (doc_id, label 0 or 1); at most ``max_examples`` of them serve as examples, so the
+    index has the same size for any table. ``least_association`` suits samples of about this size. A
     document is never its own example. One without telling terms, null and empty texts included, has
     no evidence and gets the prior. Without both labels among the examples there are no terms.
     """
