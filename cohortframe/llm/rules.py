@@ -6,8 +6,9 @@ common). Counted repetition rules come first. Everything happens inside the row,
 column functions, so the table is read once and never shuffled.
 
 A document fails the comparison only when it is long enough for its histograms to mean
-something, and when no language's reference is near. Documents marked with a language that has
-no reference are not compared.
+something, and when no language's reference is near. Documents without a language, or marked with
+one that has no reference, are not compared. A table without a language column is taken to hold
+the languages below.
 """
 
 from __future__ import annotations
@@ -24,16 +25,29 @@ DIGITS = "0123456789"
 PUNCTUATION = ".,;:!?'\"()-/"
 UPPER_CASE = "".join(chr(c) for c in range(0x250) if chr(c).isupper())
 
-# Shares of characters in ordinary prose: upper case, digits, white space, punctuation, symbols;
-# the remainder is other letters.
-CHARACTER_SHARES = [0.03, 0.01, 0.16, 0.03, 0.001]
+# Approximate shares of characters in ordinary prose of each language: upper case, digits, white
+# space, punctuation, symbols; the remainder is other letters.
+CHARACTER_SHARES = {
+    "en": [0.03, 0.01, 0.16, 0.03, 0.001],
+    "de": [0.055, 0.01, 0.14, 0.03, 0.001],
+    "fr": [0.025, 0.01, 0.16, 0.035, 0.001],
+    "es": [0.025, 0.01, 0.16, 0.03, 0.001],
+}
 
 # Very common words of each language with their approximate shares of all words.
 COMMON_WORDS = {
-    "en": {"the": 0.06, "of": 0.03, "and": 0.03, "to": 0.026, "in": 0.02, "is": 0.01, "that": 0.01, "for": 0.01},
-    "de": {"der": 0.035, "die": 0.035, "und": 0.03, "in": 0.02, "den": 0.014, "von": 0.012, "zu": 0.012, "das": 0.012},
-    "fr": {"de": 0.05, "la": 0.03, "le": 0.025, "et": 0.025, "les": 0.02, "des": 0.018, "en": 0.015, "un": 0.013},
-    "es": {"de": 0.06, "la": 0.04, "que": 0.03, "el": 0.03, "en": 0.027, "y": 0.026, "los": 0.017, "del": 0.012},
+    "en": {"the": 0.06, "of": 0.03, "and": 0.028, "to": 0.026, "a": 0.022, "in": 0.02, "is": 0.011, "that": 0.011,
+           "for": 0.01, "it": 0.01, "was": 0.009, "on": 0.0075, "with": 0.007, "as": 0.007, "be": 0.006, "by": 0.005,
+           "are": 0.005, "this": 0.005, "at": 0.005, "from": 0.0045, "have": 0.0045, "not": 0.0045, "or": 0.004, "an": 0.0035},
+    "de": {"der": 0.034, "die": 0.034, "und": 0.028, "in": 0.019, "den": 0.013, "von": 0.012, "zu": 0.011, "das": 0.011,
+           "mit": 0.009, "des": 0.0085, "sich": 0.008, "auf": 0.008, "für": 0.008, "ist": 0.008, "im": 0.008, "dem": 0.0075,
+           "nicht": 0.007, "ein": 0.0065, "eine": 0.006, "als": 0.006, "auch": 0.005, "es": 0.005, "an": 0.005, "werden": 0.004},
+    "fr": {"de": 0.05, "la": 0.03, "le": 0.024, "et": 0.024, "les": 0.02, "des": 0.018, "en": 0.014, "du": 0.013,
+           "un": 0.012, "une": 0.011, "que": 0.01, "est": 0.01, "pour": 0.009, "dans": 0.009, "qui": 0.009, "par": 0.0075,
+           "il": 0.007, "sur": 0.0065, "au": 0.0065, "pas": 0.006, "plus": 0.005, "ce": 0.0045, "avec": 0.0045, "se": 0.004},
+    "es": {"de": 0.06, "la": 0.038, "que": 0.029, "el": 0.029, "en": 0.026, "y": 0.026, "los": 0.017, "del": 0.012,
+           "se": 0.012, "las": 0.011, "un": 0.01, "por": 0.01, "con": 0.009, "una": 0.0085, "no": 0.008, "su": 0.008,
+           "para": 0.0075, "es": 0.0075, "al": 0.007, "lo": 0.005, "como": 0.005, "más": 0.0045, "o": 0.004, "ha": 0.0035},
 }
 
 
@@ -41,12 +55,13 @@ COMMON_WORDS = {
 class QualityRules:
     """Limits of the rules. ``max_distance`` holds for the mean of the two distances.
 
-    Prose stays below 0.2, all-capital text, tables and text with decorated words above 0.23.
+    Prose of 100 words or more stays below 0.22; all-capital text, tables and text with decorated
+    words lie above 0.26.
     """
 
     min_words: int = 50
     max_repeated_share: float = 0.5
-    max_distance: float = 0.215
+    max_distance: float = 0.24
     min_compared_words: int = 100
 
 
@@ -88,15 +103,17 @@ def repeated_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def jensen_shannon_distance(shares: list[Column], reference: list[float]) -> Column:
+def jensen_shannon_distance(shares: Column, reference: list[float]) -> Column:
     """Distance of two distributions, 0 to 1. Both get a last bin with what is left to 1."""
-    shares = [*shares, F.greatest(F.lit(0.0), 1 - sum(shares[1:], shares[0]))]
-    reference = [*reference, 1 - sum(reference)]
-    total = F.lit(0.0)
-    for p, q in zip(shares, reference):
-        mean = (p + q) / 2
-        total = total + F.when(p > 0, p * F.log2(p / mean)).otherwise(0.0) + q * F.log2(q / mean)
-    return F.sqrt(F.greatest(F.lit(0.0), total / 2))
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+    def part(p: Column, q: Column) -> Column:
+        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+
+    found = F.concat(shares, F.array(F.greatest(F.lit(0.0), 1 - total(shares))))
+    expected = F.array(*map(F.lit, [*reference, 1 - sum(reference)]))
+    return F.sqrt(F.greatest(F.lit(0.0), total(F.zip_with(found, expected, lambda p, q: part(p, q) + part(q, p))) / 2))
 
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", lang: str = "lang") -> DataFrame:
@@ -123,15 +140,17 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     })
     out = out.withColumn("_counts", F.array(*[F.size("_common") - F.size(F.array_remove("_common", w)) for w in vocabulary]))
     length, n = F.greatest(F.col("_length"), F.lit(1)), F.greatest(F.col("_n"), F.lit(1))
-    by_characters = jensen_shannon_distance([F.col("_class")[i] / length for i in range(len(classes))], CHARACTER_SHARES)
-    by_words = F.least(*[
-        jensen_shannon_distance([F.col("_counts")[vocabulary.index(w)] / n for w in words], list(words.values()))
-        for words in COMMON_WORDS.values()
-    ])
-    out = out.withColumns({"_by_characters": by_characters, "_by_words": by_words})
+    characters = F.transform("_class", lambda x: x / length)
+    distances = []
+    for language, words in COMMON_WORDS.items():
+        by_characters = jensen_shannon_distance(characters, CHARACTER_SHARES[language])
+        by_words = jensen_shannon_distance(F.array(*[F.col("_counts")[vocabulary.index(w)] / n for w in words]), list(words.values()))
+        distances.append(_let(F.struct(by_characters.alias("characters"), by_words.alias("words")), lambda d: F.struct(
+            ((d["characters"] + d["words"]) / 2).alias("mean"), d["characters"].alias("characters"), d["words"].alias("words"))))
+    out = out.withColumn("_nearest", F.array_min(F.array(*distances)))
     failed = (F.col("_n") < rules.min_words) | (F.col("_repeated") > rules.max_repeated_share * F.col("_n"))
-    compared = F.col(lang).isNull() | F.col(lang).isin(list(COMMON_WORDS)) if lang in docs.columns else F.lit(True)
-    far = (F.col("_by_characters") + F.col("_by_words")) / 2 > rules.max_distance
+    compared = F.coalesce(F.col(lang).isin(list(COMMON_WORDS)), F.lit(False)) if lang in docs.columns else F.lit(True)
+    far = F.col("_nearest")["mean"] > rules.max_distance
     unlike = compared & far & (F.col("_n") >= rules.min_compared_words)
     return out.select(*[docs[c] for c in docs.columns if c != "quality"], F.struct(
         F.col("_n").alias("n_words"),
@@ -139,8 +158,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
         F.col("_class")[4].cast("long").alias("n_symbols"),
         F.col("_lines").alias("n_dup_lines"),
         F.col("_repeated").alias("n_repeat_words"),
-        F.col("_by_characters").alias("character_distance"),
-        F.col("_by_words").alias("word_distance"),
+        F.col("_nearest")["characters"].alias("character_distance"),
+        F.col("_nearest")["words"].alias("word_distance"),
         failed.alias("base_failed"),
         (~failed & ~unlike).alias("kept"),
     ).alias("quality"))
