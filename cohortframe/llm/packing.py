@@ -6,8 +6,10 @@ goes to the smallest tier that holds it. Each tier fills its own windows, the lo
 window starts with a document of its tier, and its gap is filled from shorter tiers, with a cut
 document at the end where none fits. So windows are full, and most documents stay whole.
 
-Full windows are dealt to training steps of equal tokens. Each task packs the documents that it
-reads: nothing is shuffled, and only a task's last window can need padding.
+Windows are dealt to training steps of equal tokens and a like mix of lengths. Short windows are
+first bundled to the length of the longest; the bundles of many steps are then dealt out in turn,
+one length after the other. Each task packs the documents that it reads: nothing is shuffled, only
+a task's last window can need padding, and only its last step can be smaller.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TIERS = (2048, 1024, 512, 256)
-STEP_TOKENS = 16 * 2048
+STEP_BUNDLES = 16  # windows of the longest length, or as many tokens in shorter ones, in a step
+STEPS_AT_ONCE = 64
 END_ID = 1
 WINDOWS_AT_ONCE = 1000
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -130,6 +134,41 @@ class Packer:
                 ids, start = ids[4 * size :], start + size
 
 
+class StepDealer:
+    """Windows in, the same windows with the number of their training step out."""
+
+    def __init__(self, tiers: tuple[int, ...]):
+        self.top = max(tiers)
+        self.open: dict[int, list] = {t: [] for t in sorted(tiers)}
+        self.bundles: list[tuple[int, list]] = []
+        self.steps = 0
+
+    def add(self, context: int, window: list) -> Iterator[tuple[int, int, list]]:
+        bundle = self.open[context]
+        bundle.append(window)
+        if len(bundle) == self.top // context:
+            self.bundles.append((context, bundle))
+            self.open[context] = []
+            if len(self.bundles) == STEPS_AT_ONCE * STEP_BUNDLES:
+                yield from self.deal()
+
+    def deal(self) -> Iterator[tuple[int, int, list]]:
+        """Gives the whole steps among the waiting bundles; what is left over waits on."""
+        steps = len(self.bundles) // STEP_BUNDLES
+        dealt, self.bundles = self.bundles[: steps * STEP_BUNDLES], self.bundles[steps * STEP_BUNDLES :]
+        for i, (context, bundle) in enumerate(sorted(dealt, key=lambda b: b[0])):
+            for window in bundle:
+                yield self.steps + i % steps, context, window
+        self.steps += steps
+
+    def finish(self) -> Iterator[tuple[int, int, list]]:
+        """All that waits; windows that fill no whole step make up the last one."""
+        yield from self.deal()
+        for context, bundle in [*self.bundles, *self.open.items()]:
+            for window in bundle:
+                yield self.steps, context, window
+
+
 def pack_documents(
     docs: DataFrame, ranks_path: str | None = None, tiers: tuple[int, ...] = TIERS, text: str = "text"
 ) -> DataFrame:
@@ -139,15 +178,15 @@ def pack_documents(
     places in the document and in the sequence, ``doc_tokens`` the document's ids with the end id,
     ``context`` the length of the sequence's window and ``step`` its training step. A null text
     counts as empty and gives the end id alone. Repeated rows are packed each on its own account.
-    ``ranks_path`` is a vocabulary file on every machine, by default the one in TOKENIZER_DIR.
+    Each of ``tiers`` must divide the longest. ``ranks_path`` is a vocabulary file on every machine,
+    by default the one in TOKENIZER_DIR.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(path), Packer(tiers)
-        first = TaskContext.get().partitionId() << 40  # tasks number their sequences apart
-        made, tokens = 0, 0
+        encoder, packer, dealer = Encoder(path), Packer(tiers), StepDealer(tiers)
+        first = TaskContext.get().partitionId() << 40  # tasks number their sequences and steps apart
 
         def windows() -> Iterator[tuple[int, list]]:
             for batch in batches:
@@ -156,18 +195,20 @@ def pack_documents(
                 yield from packer.fill()
             yield from packer.fill(last=True)
 
-        rows: list[tuple] = []
+        def dealt() -> Iterator[tuple[int, int, list]]:
+            for context, window in windows():
+                yield from dealer.add(context, window)
+            yield from dealer.finish()
+
         schema = pa.schema([(n, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[t]) for n, t in map(str.split, PIECES.split(", "))])
-        for context, window in windows():
-            offset = 0
-            for doc_id, ids, start, n in window:
-                rows.append((doc_id, start, len(ids) // 4, ids, n, first + made, offset, context, first + tokens // STEP_TOKENS))
-                offset += len(ids) // 4
-            made, tokens = made + 1, tokens + context
-            if made % WINDOWS_AT_ONCE == 0:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                rows = []
-        if rows:
+        numbered = enumerate(dealt(), first)
+        while part := list(islice(numbered, WINDOWS_AT_ONCE)):
+            rows = []
+            for sequence, (step, context, window) in part:
+                offset = 0
+                for doc_id, ids, start, n in window:
+                    rows.append((doc_id, start, len(ids) // 4, ids, n, sequence, offset, context, first + step))
+                    offset += len(ids) // 4
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(pack, PIECES)

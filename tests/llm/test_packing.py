@@ -47,6 +47,22 @@ def test_every_token_lies_in_one_piece(documents):
     assert len({p.context for p in pieces}) > 1
 
 
+def test_steps_have_equal_tokens_and_a_like_mix_of_lengths(documents):
+    rng = random.Random(5)
+    # Short documents come first, long ones last.
+    sizes = sorted(rng.choice([60, 200, 450, 900, 1900]) for _ in range(600))
+    pieces = pack_documents(documents([(i, "word " * n) for i, n in enumerate(sizes)]).coalesce(1)).collect()
+    steps = {}
+    for p in pieces:
+        steps.setdefault(p.step, {})[p.sequence_id] = p.context
+    *whole, last = [list(steps[s].values()) for s in sorted(steps)]
+    assert len(whole) > 5
+    assert {sum(contexts) for contexts in whole} == {16 * 2048} and sum(last) <= 2 * 16 * 2048
+    for context in {p.context for p in pieces}:
+        tokens = [context * contexts.count(context) for contexts in whole]
+        assert max(tokens) - min(tokens) <= 2048
+
+
 def test_repeated_rows_and_no_rows(documents):
     rows = [(1, "same text"), (1, "same text"), (None, "no id")]
     assert sorted(str(p.doc_id) for p in pack_documents(documents(rows)).collect()) == ["1", "1", "None"]
