@@ -7,24 +7,26 @@ descend together, differing bits add up, and a pair that has more than the allow
 The trie is dealt out as many small ones. Two fingerprints that differ in at most k bits agree on
 one of any k + 1 segments whole, and on one of k + 1 parts of the remaining bits. Those that agree
 on such a choice of bits make one small trie, so no pair is missed and none needs the whole
-table. Only distinct fingerprints take part, and each small trie returns groups, not pairs.
+table. A trie that is still too large is dealt out again by a part of its remaining bits. Only distinct fingerprints take part, and each small trie returns groups, not pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm.tables import stored
 from cohortframe.operators.graph import connected_components
 
 HASHES_AT_ONCE = 1 << 16
+MOST_MEMBERS = 1 << 20
 
 
 def fingerprint(data: bytes, shingle_words: int) -> int:
@@ -85,17 +87,41 @@ def smallest_linked(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return label
 
 
-def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """``fingerprint``, ``component`` for those with a near one; ``fingerprints`` are distinct."""
-    def cut(bits: list[int]) -> list[list[int]]:
-        return [x.tolist() for x in np.array_split(bits, max_bits + 1)]
+def finer_masks(mask: int, max_bits: int) -> list[int]:
+    """``mask`` with each part of the bits it lacks; near values that agree on it agree on one of these."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(1 << b for b in part.tolist()) for part in np.array_split(free, max_bits + 1)]
+
 
-    masks = [sum(1 << b for b in [*whole, *part]) for whole in cut(list(range(64)))
-             for part in cut([b for b in range(64) if b not in whole])]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keyed = fingerprints.select("fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])))
-    tries = keyed.groupBy("pos", "col").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+def deal_tries(fingerprints: DataFrame, max_bits: int, most_members: int) -> DataFrame:
+    """``members``: groups of fingerprints that agree on some bits, near pairs always in one of them.
 
+    No group has more than ``most_members``, which must be at least ``2 ** max_bits``.
+    """
+    def signed(mask: int) -> int:
+        return mask - (1 << 64) if mask >> 63 else mask
+
+    def keyed(rows: DataFrame, choices: Column) -> DataFrame:
+        return rows.select("fingerprint", F.explode(choices).alias("mask")).withColumn(
+            "shared", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    masks = [m for whole in finer_masks(0, max_bits) for m in finer_masks(whole, max_bits)]
+    rows, tries = keyed(fingerprints, F.array(*[F.lit(signed(m)) for m in masks])), []
+    while True:
+        large = stored(rows.groupBy("mask", "shared").count().where(F.col("count") > most_members).drop("count"), "large-tries")
+        last = large.isEmpty()
+        small = rows if last else rows.join(large, ["mask", "shared"], "left_anti")
+        tries.append(small.groupBy("mask", "shared").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
+        if last:
+            return reduce(DataFrame.unionByName, tries).select("members")
+        finer = {m: finer_masks(m, max_bits) for m in masks}
+        choices = F.create_map(*[x for m, parts in finer.items() for x in (F.lit(signed(m)), F.array(*[F.lit(signed(p)) for p in parts]))])
+        rows = keyed(rows.join(large, ["mask", "shared"], "left_semi"), choices[F.col("mask")]).distinct()
+        masks = sorted({p for parts in finer.values() for p in parts})
+
+
+def link_fingerprints(fingerprints: DataFrame, max_bits: int, most_members: int = MOST_MEMBERS) -> DataFrame:
+    """``fingerprint``, ``component`` for those with a near one; ``fingerprints`` are distinct."""
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch.column(0)
@@ -107,7 +133,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
             linked = np.bincount(label, minlength=len(values))[label] > 1
             yield pa.record_batch({"node": values[linked].view(np.int64), "key": values[label[linked]].view(np.int64)})
 
-    links = tries.select("members").mapInArrow(traverse, "node long, key long")
+    links = deal_tries(fingerprints, max_bits, most_members).mapInArrow(traverse, "node long, key long")
     return connected_components(links).withColumnRenamed("node", "fingerprint")
 
 

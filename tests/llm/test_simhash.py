@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from cohortframe.llm.simhash import fingerprint, group_near_copies, link_fingerprints, near_pairs
@@ -45,15 +46,18 @@ def components(prints, bits=2):
     return label
 
 
-def test_links_across_all_bits(spark):
+@pytest.mark.parametrize("most_members", [1 << 20, 8])
+def test_links_across_all_bits(spark, most_members):
     rng = random.Random(6)
     prints = {rng.getrandbits(64) for _ in range(40)} | {0}
     for _ in range(80):
         prints.add(rng.choice(sorted(prints)) ^ sum(1 << b for b in rng.sample(range(64), 2)))
+    centre = rng.getrandbits(64)  # a family that agrees on most bits
+    prints |= {centre ^ sum(1 << b for b in rng.sample(range(0, 64, 3), 4)) for _ in range(60)}
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     df = spark.createDataFrame([(signed(p),) for p in prints], "fingerprint long")
     got = {}
-    for r in link_fingerprints(df, 2).collect():
+    for r in link_fingerprints(df, 2, most_members).collect():
         got.setdefault(r.component, set()).add(r.fingerprint)
     want = {}
     for p, c in components(sorted(prints)).items():
