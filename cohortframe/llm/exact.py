@@ -7,7 +7,7 @@ for a hash of it, so two different texts can never share one.
 
 Names are given inside buckets that the content's hash selects, so no step needs a total order. A
 few contents may fill a large part of the table: a sample finds them, at most
-``1 / HOT_SHARE`` of them. They are named beforehand and joined by broadcast, and their rows are
+``1 / HOT_SHARE`` of them, 40 MB in all. They are named beforehand and joined by broadcast, and their rows are
 spread out instead of meeting in one task. Which contents the sample finds changes no result.
 """
 
@@ -20,7 +20,7 @@ from cohortframe.llm.tables import stored
 
 BLOCK_BYTES = 4096
 BUCKETS = 1 << 20
-HOT_SHARE = 0.002
+HOT_SHARE = 0.0001
 SAMPLE_SHARE = 0.02
 
 
