@@ -138,7 +138,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
         "_repeated": repeated_words(F.col("_words")),
         "_lines": repeated_lines(F.col("_text")),
     })
-    out = out.withColumn("_counts", F.array(*[F.size("_common") - F.size(F.array_remove("_common", w)) for w in vocabulary]))
+    out = out.withColumn("_counts", F.array(*[F.size(F.filter("_common", F.lit(w).eqNullSafe)) for w in vocabulary]))
     length, n = F.greatest(F.col("_length"), F.lit(1)), F.greatest(F.col("_n"), F.lit(1))
     characters = F.transform("_class", lambda x: x / length)
     distances = []
