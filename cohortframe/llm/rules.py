@@ -25,29 +25,16 @@ DIGITS = "0123456789"
 PUNCTUATION = ".,;:!?'\"()-/"
 UPPER_CASE = "".join(chr(c) for c in range(0x250) if chr(c).isupper())
 
-# Approximate shares of characters in ordinary prose of each language: upper case, digits, white
-# space, punctuation, symbols; the remainder is other letters.
-CHARACTER_SHARES = {
-    "en": [0.03, 0.01, 0.16, 0.03, 0.001],
-    "de": [0.055, 0.01, 0.14, 0.03, 0.001],
-    "fr": [0.025, 0.01, 0.16, 0.035, 0.001],
-    "es": [0.025, 0.01, 0.16, 0.03, 0.001],
-}
+# Shares of characters in ordinary prose: upper case, digits, white space, punctuation, symbols;
+# the remainder is other letters.
+CHARACTER_SHARES = [0.03, 0.01, 0.16, 0.03, 0.001]
 
 # Very common words of each language with their approximate shares of all words.
 COMMON_WORDS = {
-    "en": {"the": 0.06, "of": 0.03, "and": 0.028, "to": 0.026, "a": 0.022, "in": 0.02, "is": 0.011, "that": 0.011,
-           "for": 0.01, "it": 0.01, "was": 0.009, "on": 0.0075, "with": 0.007, "as": 0.007, "be": 0.006, "by": 0.005,
-           "are": 0.005, "this": 0.005, "at": 0.005, "from": 0.0045, "have": 0.0045, "not": 0.0045, "or": 0.004, "an": 0.0035},
-    "de": {"der": 0.034, "die": 0.034, "und": 0.028, "in": 0.019, "den": 0.013, "von": 0.012, "zu": 0.011, "das": 0.011,
-           "mit": 0.009, "des": 0.0085, "sich": 0.008, "auf": 0.008, "für": 0.008, "ist": 0.008, "im": 0.008, "dem": 0.0075,
-           "nicht": 0.007, "ein": 0.0065, "eine": 0.006, "als": 0.006, "auch": 0.005, "es": 0.005, "an": 0.005, "werden": 0.004},
-    "fr": {"de": 0.05, "la": 0.03, "le": 0.024, "et": 0.024, "les": 0.02, "des": 0.018, "en": 0.014, "du": 0.013,
-           "un": 0.012, "une": 0.011, "que": 0.01, "est": 0.01, "pour": 0.009, "dans": 0.009, "qui": 0.009, "par": 0.0075,
-           "il": 0.007, "sur": 0.0065, "au": 0.0065, "pas": 0.006, "plus": 0.005, "ce": 0.0045, "avec": 0.0045, "se": 0.004},
-    "es": {"de": 0.06, "la": 0.038, "que": 0.029, "el": 0.029, "en": 0.026, "y": 0.026, "los": 0.017, "del": 0.012,
-           "se": 0.012, "las": 0.011, "un": 0.01, "por": 0.01, "con": 0.009, "una": 0.0085, "no": 0.008, "su": 0.008,
-           "para": 0.0075, "es": 0.0075, "al": 0.007, "lo": 0.005, "como": 0.005, "más": 0.0045, "o": 0.004, "ha": 0.0035},
+    "en": {"the": 0.06, "of": 0.03, "and": 0.03, "to": 0.026, "in": 0.02, "is": 0.01, "that": 0.01, "for": 0.01},
+    "de": {"der": 0.035, "die": 0.035, "und": 0.03, "in": 0.02, "den": 0.014, "von": 0.012, "zu": 0.012, "das": 0.012},
+    "fr": {"de": 0.05, "la": 0.03, "le": 0.025, "et": 0.025, "les": 0.02, "des": 0.018, "en": 0.015, "un": 0.013},
+    "es": {"de": 0.06, "la": 0.04, "que": 0.03, "el": 0.03, "en": 0.027, "y": 0.026, "los": 0.017, "del": 0.012},
 }
 
 
@@ -55,13 +42,12 @@ COMMON_WORDS = {
 class QualityRules:
     """Limits of the rules. ``max_distance`` holds for the mean of the two distances.
 
-    Prose of 100 words or more stays below 0.22; all-capital text, tables and text with decorated
-    words lie above 0.26.
+    Prose stays below 0.2, all-capital text, tables and text with decorated words above 0.23.
     """
 
     min_words: int = 50
     max_repeated_share: float = 0.5
-    max_distance: float = 0.24
+    max_distance: float = 0.215
     min_compared_words: int = 100
 
 
@@ -142,8 +128,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), t
     length, n = F.greatest(F.col("_length"), F.lit(1)), F.greatest(F.col("_n"), F.lit(1))
     characters = F.transform("_class", lambda x: x / length)
     distances = []
-    for language, words in COMMON_WORDS.items():
-        by_characters = jensen_shannon_distance(characters, CHARACTER_SHARES[language])
+    for words in COMMON_WORDS.values():
+        by_characters = jensen_shannon_distance(characters, CHARACTER_SHARES)
         by_words = jensen_shannon_distance(F.array(*[F.col("_counts")[vocabulary.index(w)] / n for w in words]), list(words.values()))
         distances.append(_let(F.struct(by_characters.alias("characters"), by_words.alias("words")), lambda d: F.struct(
             ((d["characters"] + d["words"]) / 2).alias("mean"), d["characters"].alias("characters"), d["words"].alias("words"))))

@@ -27,8 +27,8 @@ def slow_measures(text, lang):
     classes = [sum(c in chars for c in text) / max(1, len(text)) for chars in (UPPER_CASE, "0123456789", " \t\n\x0b\f\r", PUNCTUATION, SYMBOLS)]
     common = Counter(w.lower() for w in words if w in (w.lower(), w.lower().capitalize(), w.upper()))
     nearest = min(
-        (distance(classes, CHARACTER_SHARES[k]) + distance([common[w] / max(1, len(words)) for w in shares], list(shares.values()))) / 2
-        for k, shares in COMMON_WORDS.items())
+        (distance(classes, CHARACTER_SHARES) + distance([common[w] / max(1, len(words)) for w in shares], list(shares.values()))) / 2
+        for shares in COMMON_WORDS.values())
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     unlike = lang in COMMON_WORDS and len(words) >= RULES.min_compared_words and nearest > RULES.max_distance
     counts = (len(words), sum(map(len, words)), sum(c in SYMBOLS for c in text), len(lines) - len(set(lines)), len(repeated))
