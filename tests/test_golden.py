@@ -4,6 +4,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortframe.plans import linkage, summary
 from cohortframe.sources.delimited import read_delimited, write_delimited
@@ -144,6 +145,22 @@ def test_sample_linkage_both_key_modes(golden):
     assert linkage.sample_receptor_status(golden, "Exome", sample="S9").count() == 0
 
 
+def test_pairs_of_one_participant_are_made_by_many_tasks(golden, spark, monkeypatch):
+    monkeypatch.setattr(linkage, "PAIRS_IN_PART", 50)
+    libraries = spark.createDataFrame([(f"L{i}", p) for i in range(30) for p in ("100", None)] + [("L", "7")], "lib_id string, lib_pid string")
+    results = spark.createDataFrame([(p, f"2020/01/{d:02}", "ER", "Positive") for d in range(1, 31) for p in ("100", None, "8")], "rec_pid string, rec_date string, Marker string, Status string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = linkage._pairs_by_participant(libraries, results)
+        tasks = pairs.groupBy("rec_pid", F.spark_partition_id().alias("task")).count().collect()
+        rows = pairs.select("lib_id", "lib_pid", "rec_pid", "rec_date").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(repr, rows)) == sorted({repr(r) for r in rows}) and len(rows) == 2 * 30 * 30
+    assert all(r.lib_pid == r.rec_pid for r in rows)
+    assert all(sum(t.rec_pid == p for t in tasks) > 3 for p in ("100", None))
+
+
 def test_delimited_writer_keeps_values(spark, workdir):
     # One row of awkward text values made up for the test.
     df = spark.createDataFrame([("  padded ", "", None, 'q"t', "a\tb", "NA")], "a string, b string, c string, d string, e string, f string")
