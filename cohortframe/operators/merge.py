@@ -98,8 +98,12 @@ def _publish(spark: SparkSession, path: str, schema: StructType, folders: dict[s
 
 
 def _write(rows: DataFrame, folder: str, partition_column: str) -> list[str]:
-    """Write ``rows`` split by ``partition_column``; returns the names of the partitions."""
-    rows.withColumn("slot", qcol(partition_column)).write.partitionBy("slot").parquet(folder)
+    """Write ``rows`` split by ``partition_column``; returns the names of the partitions.
+
+    Rows of one partition are brought together first. Otherwise every task would write a file for
+    each partition, and their number would grow with tasks times partitions.
+    """
+    rows.withColumn("slot", qcol(partition_column)).hint("rebalance", F.col("slot")).write.partitionBy("slot").parquet(folder)
     return [n for n in _names(rows.sparkSession, folder) if n.startswith("slot=")]
 
 

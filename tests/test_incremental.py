@@ -72,6 +72,18 @@ def test_refresh_deletes_visits_that_become_empty(spark, workdir):
     assert incremental.read_summary(tables, f"{workdir}/summary").count() == 0
 
 
+def test_a_partition_is_written_by_one_task(spark, workdir):
+    rows = spark.range(4000).selectExpr("id AS k", "CAST(id % 12 AS int) AS part", "id AS row_ord").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge_latest(rows, f"{workdir}/latest", ["k", "part"], "row_ord", "part")
+        merge_latest(rows.selectExpr("k", "part", "row_ord + 1 AS row_ord"), f"{workdir}/latest", ["k", "part"], "row_ord", "part")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = read_stored(spark, f"{workdir}/latest", None)
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 12
+
+
 def _stop(*_args, **_kwargs):
     raise RuntimeError("stopped")
 
