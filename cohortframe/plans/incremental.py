@@ -169,21 +169,26 @@ def refresh_summary(
     with staged_batch(long, state_path, _LONG_KEY, "row_ord", PARTITION) as staged:
         result = merge_staged(staged, state_path, _LONG_KEY, "row_ord", PARTITION)
         # Also when the state was current already: an earlier run may have stopped before the summary.
-        touched = staged.rows.select(*INDEX, PARTITION).distinct()
+        touched = staged.rows.select(*INDEX, PARTITION).distinct().persist()
         state = read_stored(spark, state_path, PARTITION, staged.partitions)
         affected = state.join(touched.drop(PARTITION), list(INDEX), "left_semi")
-        fresh = wide_visits(affected, params, blocks).withColumn(PARTITION, visit_month())
-        if changes_path:
-            gone = touched.join(fresh.select(*INDEX), list(INDEX), "left_anti").select(*INDEX)
-            changes = fresh.drop(PARTITION).withColumn("deleted", F.lit(False)).unionByName(
-                gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True
-            )
-            changes.write.mode("overwrite").parquet(changes_path)
-        rows = fresh
-        if table_exists(spark, summary_path):
-            current = read_stored(spark, summary_path, None, staged.partitions)
-            rows = current.join(touched.drop(PARTITION), list(INDEX), "left_anti").unionByName(fresh)
-        replace_partitions(rows, summary_path, PARTITION, staged.partitions)
+        # The stored state has one entry per key. Its visits are computed once for all that is written.
+        fresh = wide_visits(affected, params, blocks, latest=True).withColumn(PARTITION, visit_month()).persist()
+        try:
+            if changes_path:
+                gone = touched.join(fresh.select(*INDEX), list(INDEX), "left_anti").select(*INDEX)
+                changes = fresh.drop(PARTITION).withColumn("deleted", F.lit(False)).unionByName(
+                    gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True
+                )
+                changes.hint("rebalance").write.mode("overwrite").parquet(changes_path)
+            rows = fresh
+            if table_exists(spark, summary_path):
+                current = read_stored(spark, summary_path, None, staged.partitions)
+                rows = current.join(touched.drop(PARTITION), list(INDEX), "left_anti").unionByName(fresh)
+            replace_partitions(rows, summary_path, PARTITION, staged.partitions)
+        finally:
+            fresh.unpersist()
+            touched.unpersist()
     return result
 
 

@@ -153,8 +153,12 @@ def wide_visits(
     params: SummaryParams,
     blocks: Sequence[str] = ("ihc", "cnv", "mut"),
     with_subtype: bool = True,
+    latest: bool = False,
 ) -> DataFrame:
-    """Keep-last then pivot the long rows into one row per visit with any non-null cell."""
+    """Keep-last then pivot the long rows into one row per visit with any non-null cell.
+
+    ``latest`` says that ``long`` holds only the last entry of each key already.
+    """
     cells_by_block = {b: _block(params, b).cells() for b in blocks}
     cells = [c for b in blocks for c in cells_by_block[b]]
     # Where the statuses aren't shown under the markers' own names, the subtype has cells to itself.
@@ -163,7 +167,7 @@ def wide_visits(
     if "ihc" in blocks and with_subtype and tuple(params.marker_values) != MARKER_VALUES:
         status = {m: f"_{name}" for m, name in status.items()}
         unshown = PivotBlock("item", params.markers, [("ihc_Status", "Status")], F.col("kind") == "ihc", names=status).cells()
-    wide = pivot_last(kept_rows(long), INDEX, [*cells, *unshown], "row_ord")
+    wide = pivot_last(long if latest else kept_rows(long), INDEX, [*cells, *unshown], "row_ord")
     if unshown:
         wide = wide.where(any_not_null([c.name for c in cells]))
     order: list = [F.col(k) for k in INDEX]

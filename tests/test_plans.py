@@ -51,3 +51,8 @@ def test_summary_scans_only_the_codes_of_its_labels(tables):
     scans = [part.split("\n\n")[0] for part in plan.split(") Scan parquet")[1:]]
     observations = [scan for scan in scans if "row_ord" in scan]
     assert len(observations) == 3 and all("In(marker_id" in scan or "In(gene_id" in scan for scan in observations)
+
+
+def test_stored_latest_entries_are_not_sorted_again(tables):
+    params = summary.SummaryParams(id_range=None)
+    assert "Window" not in _plan(summary.wide_visits(summary.marker_rows(tables, params), params, ("ihc",), latest=True))
