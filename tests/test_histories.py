@@ -132,6 +132,30 @@ def test_swapped_samples(study):
         (2, "2020-01-01T00:00:00", 4, 0.6, 1, "2020-03-01T00:00:00", 0.75), (2, "2020-02-01T00:00:00", 4, 0.6, 1, "2020-03-01T00:00:00", 0.75)], key=repr)
 
 
+def test_pairs_of_alike_samples_stay_in_their_task(study):
+    """Every sample here is alike every other one, so pairs grow with the square of the samples."""
+    table = study(sequence_variants=[variant(str(pid), s, date="2020/01/01") for pid in range(1, 61) for s in (1, 2, 100 + pid)])
+    swapped = identity.likely_swapped_samples(table)
+    got = {r.Participant_ID: (r.Match_Participant_ID, r.Match_Similarity) for r in swapped.collect()}
+    assert got == {pid: (2 if pid == 1 else 1, 0.5) for pid in range(1, 61)}
+    assert max(rows_shuffled(swapped)) <= 60 * 8
+
+
+def rows_shuffled(df):
+    """Rows written by each exchange of a query that was run."""
+    found, waiting = [], [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        if node.nodeName() == "Exchange":
+            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def test_slips(spark):
     pairs = {("1234", "1243"): True, ("1234", "1235"): True, ("1234", "123"): True, ("1234", "12034"): True, ("11", "1"): True, ("1234", "1234"): False,
              ("1234", "2143"): False, ("1234", "1432"): False, ("1", "2"): True, ("12", "21"): True, ("123", "1"): False}
